@@ -22,7 +22,7 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def checked(name: str, data_dir: str) -> pd.DataFrame:
