@@ -6,18 +6,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import customers, sales
+from salescope.plans import customers, quality, sales
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+# Functions of the job modules that take other arguments.
+_HELPERS = {"leaderboard", "quarantine", "flagship_steps"}
+
 
 def jobs() -> dict[str, Job]:
     """Job name -> function of (spark, data_dir)."""
     out: dict[str, Job] = {}
-    for module in (sales, customers):
+    for module in (sales, customers, quality):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ \
-                    and not name.startswith("_") and name != "leaderboard":
+                    and not name.startswith("_") and name not in _HELPERS:
                 out[name] = fn
     return out
