@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import customers, quality, sales
+from salescope.plans import customers, quality, runs, sales
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -17,7 +17,7 @@ _HELPERS = {"leaderboard", "quarantine", "flagship_steps"}
 def jobs() -> dict[str, Job]:
     """Job name -> function of (spark, data_dir)."""
     out: dict[str, Job] = {}
-    for module in (sales, customers, quality):
+    for module in (sales, customers, quality, runs):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ \
