@@ -6,18 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import customers, quality, runs, sales
+from salescope.plans import batch, customers, estimates, quality, runs, sales
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 # Functions of the job modules that take other arguments.
-_HELPERS = {"leaderboard", "quarantine", "flagship_steps"}
+_HELPERS = {"leaderboard", "quarantine", "flagship_steps", "write_report_set", "ensure_inputs",
+            "run_scheduled"}
 
 
 def jobs() -> dict[str, Job]:
     """Job name -> function of (spark, data_dir)."""
     out: dict[str, Job] = {}
-    for module in (sales, customers, quality, runs):
+    for module in (sales, customers, quality, runs, estimates, batch):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ \

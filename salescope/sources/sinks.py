@@ -26,8 +26,8 @@ def write_csv(df: DataFrame, path: str, keep_existing: bool = False) -> str:
     """Write CSV with a header.
 
     With ``keep_existing`` an existing folder is left untouched (mode
-    ``ignore``); otherwise it is replaced.  Spaces are written as they are,
-    and empty text is quoted so that it reads back as empty text, not NULL.
+    ``ignore``); otherwise it is replaced.  Spaces are written as they are.
+    Empty text and NULL both read back as NULL, as in any CSV feed.
     """
     (df.write.mode("ignore" if keep_existing else "overwrite")
        .option("header", "true")
