@@ -22,9 +22,9 @@ DOUBLE_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# Parsing appends an explicit zero offset, so the instant is the UTC reading of
-# the text whatever the session time zone is.
-_UTC_PATTERN = "yyyy-MM-dd HH:mm:ssX"
+# Parsing appends an explicit zero offset ('Z'), so the instant is the UTC
+# reading of the text whatever the session time zone is.  The patterns above
+# fix the shape; the cast then rejects dates and times that do not exist.
 
 
 def is_double_text(c: Column | str) -> Column:
@@ -46,10 +46,8 @@ def parse_time(c: Column | str) -> Column:
     """Timestamp text as a UTC timestamp; NULL for any other text or for a
     date or time that does not exist (such as February 30)."""
     c = as_col(c)
-    pattern = F.lit(_UTC_PATTERN)
-    return (F.when(c.rlike(DATETIME_TEXT), F.try_to_timestamp(F.concat(c, F.lit("Z")), pattern))
-             .when(c.rlike(DATE_TEXT),
-                   F.try_to_timestamp(F.concat(c, F.lit(" 00:00:00Z")), pattern)))
+    return (F.when(c.rlike(DATETIME_TEXT), F.concat(c, F.lit("Z")).try_cast("timestamp"))
+             .when(c.rlike(DATE_TEXT), F.concat(c, F.lit(" 00:00:00Z")).try_cast("timestamp")))
 
 
 def is_timestamp_text(c: Column | str) -> Column:

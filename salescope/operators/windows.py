@@ -53,10 +53,17 @@ def running_total(en: DataFrame, by: str = "customer_id", order: str = "transact
 
 def running_percentile(en: DataFrame, p: float = 0.9, by: str = "customer_id",
                        order: str = "transaction_date", value: str = "amount",
-                       name: str = "percentile_90", accuracy: int = 10000) -> Column:
+                       name: str = "percentile_90", accuracy: int = 1000) -> DataFrame:
     """Approximate running ``p`` percentile of ``value`` per ``by`` key over
     the same frame as ``running_total`` (NULL times first, equal times
-    sharing one set); exact for sets of up to ``accuracy`` values."""
+    sharing one set).
+
+    The rank of the returned value is within n / ``accuracy`` of
+    ceil(p * n) for a set of n values, and the value is exact for sets of up
+    to ``accuracy`` values: Spark's summary only merges samples once their
+    combined weight reaches 2 * n / ``accuracy``.  The summary's size, and
+    so the cost per row, is bounded by ``accuracy``, not by the history.
+    """
     w = Window.partitionBy(by).orderBy(F.col(order).asc_nulls_first()) \
               .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return en.withColumn(name, F.percentile_approx(value, p, accuracy).over(w))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators.clean import clean_customers, clean_transactions
 from salescope.operators.enrich import enrich
-from salescope.sources.feeds import load_table
+from salescope.sources.feeds import load_table, spread
 
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw purchase feed, all text."""
-    return load_table(spark, data_dir, "purchase_feed")
+    return spread(load_table(spark, data_dir, "purchase_feed"), "transaction_id")
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listener_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-log lines of many runs, one row per JSON line."""
-    return load_table(spark, data_dir, "listener_events")
+    return spread(load_table(spark, data_dir, "listener_events"), "log_path")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
