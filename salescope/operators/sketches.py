@@ -55,3 +55,23 @@ def heavy_hitters(clean: DataFrame, key: str = "customer_id", share: float = 0.0
     return (out.filter(F.col("estimated_rows") >= share * F.col("_n"))
                .select(key, "estimated_rows",
                        (F.col("estimated_rows") / F.col("_n")).alias("estimated_share")))
+
+
+def daily_buyer_sketches(clean: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One HLL sketch of distinct non-NULL customer ids per UTC date.
+
+    The sketches are small and mergeable: storing them lets any period be
+    counted later by merging days, without rescanning purchases.
+    """
+    from salescope.functions import utc_date
+    return (clean.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+                 .groupBy(utc_date("transaction_date").alias("date"))
+                 .agg(F.hll_sketch_agg("customer_id", lg_k).alias("buyers_sketch")))
+
+
+def monthly_active_buyers(daily_sketches: DataFrame) -> DataFrame:
+    """Estimated distinct buyers per calendar month, merged from daily sketches."""
+    return (daily_sketches.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+                          .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers_sketch"))
+                                .alias("active_buyers_estimate"),
+                               F.count(F.lit(1)).alias("days_with_sales")))

@@ -21,3 +21,9 @@ def amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFram
 def heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers holding at least 1% of the cleaned purchases."""
     return sketches.heavy_hitters(inputs.cleaned(spark, data_dir))
+
+
+def monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month, rolled up from daily sketches."""
+    return sketches.monthly_active_buyers(
+        sketches.daily_buyer_sketches(inputs.cleaned(spark, data_dir)))

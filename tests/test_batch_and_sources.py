@@ -79,6 +79,19 @@ def test_heavy_hitters(spark, sf01):
         assert counts[c] >= 0.009 * n and abs(r.estimated_rows - counts[c]) <= 0.001 * n
 
 
+def test_monthly_active_buyers_within_tolerance(spark, sf01):
+    got = {(r.year, r.month): r for r in estimates.monthly_active_buyers(spark, sf01).collect()}
+    clean = inputs.cleaned(spark, sf01).filter(F.col("customer_id").isNotNull()
+                                               & F.col("transaction_date").isNotNull())
+    exact = clean.groupBy("year", "month").agg(F.count_distinct("customer_id").alias("c"),
+                                                F.count_distinct("day").alias("d")).collect()
+    assert len(got) == len(exact)
+    for r in exact:
+        g = got[(r.year, r.month)]
+        assert abs(g.active_buyers_estimate - r.c) <= max(2, 0.05 * r.c)
+        assert g.days_with_sales == r.d
+
+
 def test_report_fanout_reads_back(spark, sf01, scratch_dir):
     manifest = {r.output_name: r.row_count
                 for r in batch.write_report_set(spark, sf01, scratch_dir).collect()}
