@@ -105,7 +105,7 @@ def run_summary(lines: DataFrame, tasks: DataFrame) -> DataFrame:
                        .alias("end_ms"),
                       F.count_if(F.col("event") == APP_END).alias("_ends")))
     per_task = tasks.groupBy("app_id").agg(
-        F.count_distinct("stage_id", "stage_attempt").alias("stages"),
+        F.count_distinct(F.struct("stage_id", "stage_attempt")).alias("stages"),
         F.count(F.lit(1)).alias("tasks"), F.count_if(F.col("failed")).alias("failed_tasks"),
         F.sum("shuffle_write_bytes").alias("shuffle_write_bytes"),
         F.max("peak_memory_bytes").alias("peak_memory_bytes"))
@@ -173,7 +173,9 @@ def timeline(stages: DataFrame) -> DataFrame:
 
 
 def _history(partition: list[str], order: list[str], history: int) -> Window:
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(-history, -1)
+    """The up to ``history`` rows before this one; unknown times sort last."""
+    return Window.partitionBy(*partition).orderBy(*[F.col(c).asc_nulls_last() for c in order]) \
+                 .rowsBetween(-history, -1)
 
 
 def stage_regressions(stages: DataFrame, runs: DataFrame, factor: float = 2.0,
@@ -266,12 +268,15 @@ def task_skew(tasks: DataFrame, straggler_factor: float = 3.0) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY run_ms)").cast("bigint")
          .alias("median_run_ms"),
         F.max("run_ms").alias("max_run_ms"))
-    strag = (timed.join(med.select(*STAGE_KEYS, "median_run_ms"), list(STAGE_KEYS))
-                  .groupBy(*STAGE_KEYS)
+    medians = med.select(*[F.col(k).alias(f"_m_{k}") for k in STAGE_KEYS], "median_run_ms")
+    same = [timed[k].eqNullSafe(medians[f"_m_{k}"]) for k in STAGE_KEYS]
+    strag = (timed.join(medians, same)
+                  .groupBy(*[F.col(f"_m_{k}").alias(k) for k in STAGE_KEYS])
                   .agg(F.count_if(F.col("run_ms") > straggler_factor * F.col("median_run_ms"))
                         .alias("stragglers")))
-    return med.join(strag, list(STAGE_KEYS)).select(
-        *STAGE_KEYS, "tasks", "median_run_ms", "max_run_ms",
+    same = [med[k].eqNullSafe(strag[k]) for k in STAGE_KEYS]
+    return med.join(strag, same).select(
+        *[med[k] for k in STAGE_KEYS], "tasks", "median_run_ms", "max_run_ms",
         ratio("max_run_ms", "median_run_ms").alias("skew_ratio"), "stragglers")
 
 

@@ -8,7 +8,7 @@ WITH runs AS (
          count(*) FILTER (WHERE event = 'SparkListenerApplicationEnd') > 0 AS completed
   FROM listener_events GROUP BY 1),
 t AS (
-  SELECT app_id, count(DISTINCT (stage_id, stage_attempt)) AS stages, count(*) AS tasks,
+  SELECT app_id, count(DISTINCT {"s": stage_id, "a": stage_attempt}) AS stages, count(*) AS tasks,
          count(*) FILTER (WHERE failed) AS failed_tasks,
          CAST(sum(shuffle_write_bytes) AS BIGINT) AS shuffle_write_bytes,
          max(peak_memory_bytes) AS peak_memory_bytes
