@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from salescope.functions import money, money_sum, ratio, utc_date
 from salescope.operators.clean import positive, require
+from salescope.operators.ranking import global_ranks
 
 LEADERBOARD_KEYS = ("category", "product_id", "country")
 
@@ -160,20 +161,19 @@ def by_email_domain(en: DataFrame) -> DataFrame:
 
 def product_analytics(en: DataFrame) -> DataFrame:
     """Products by revenue: transactions, revenue, a row number (revenue
-    descending, then product_id, NULL revenue after all numbers) and a dense
-    rank on revenue alone.
+    descending, then product_id, NULL revenue after all numbers and NaN
+    before them) and a dense rank on revenue alone.
 
-    The ranking window spans all products, one row each after aggregation,
-    so its single partition is bounded by the size of the catalogue.
+    Ranking is spread over range partitions of revenue (see
+    ``operators.ranking``), so no single task holds the whole catalogue.
     """
     stats = en.groupBy("product_id").agg(F.count(F.lit(1)).alias("transactions"),
                                          money_sum("amount").alias("revenue"))
-    order = F.col("revenue").desc_nulls_last()
-    return stats.select(
-        "product_id", "transactions", "revenue",
-        F.row_number().over(Window.orderBy(order, F.col("product_id").asc_nulls_last()))
-         .alias("revenue_row_number"),
-        F.dense_rank().over(Window.orderBy(order)).alias("revenue_dense_rank"))
+    ranked = global_ranks(stats, F.col("revenue").desc_nulls_last(),
+                          [F.col("product_id").asc_nulls_last()],
+                          "revenue_row_number", "revenue_dense_rank")
+    return ranked.select("product_id", "transactions", "revenue", "revenue_row_number",
+                         "revenue_dense_rank")
 
 
 def conditional_sums(df: DataFrame, keys: Sequence[str], value: str,

@@ -102,3 +102,30 @@ def test_matches_sql(spark, sf01, name):
 
 def test_enriched_matches_sql(spark, sf01):
     assert_same(jobs.enriched_transactions(spark, sf01), checked("enriched_transactions", sf01))
+
+
+def test_global_ranks_equal_single_window(spark):
+    from pyspark.sql import Window
+    from salescope.operators.ranking import global_ranks
+    # made-up values with ties, NULLs and NaN, spread over many range partitions
+    rows = [(f"P{i:03d}", None if i % 17 == 0 else (float("nan") if i % 23 == 0
+                                                     else float(i % 9)))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "product_id string, revenue double")
+    order = F.col("revenue").desc_nulls_last()
+    expected = df.select("product_id", "revenue",
+                         F.row_number().over(Window.orderBy(order, F.col("product_id")))
+                          .alias("rn"),
+                         F.dense_rank().over(Window.orderBy(order)).alias("dr"))
+    got = global_ranks(df, order, [F.col("product_id").asc_nulls_last()], "rn", "dr",
+                       partitions=7).select("product_id", "revenue", "rn", "dr")
+    def by_product(r):
+        return r.product_id
+
+    def same(a, b):
+        return a == b or (a != a and b != b)
+
+    for g, e in zip(sorted(got.collect(), key=by_product),
+                    sorted(expected.collect(), key=by_product)):
+        assert g.product_id == e.product_id and same(g.revenue, e.revenue)
+        assert (g.rn, g.dr) == (e.rn, e.dr)
