@@ -33,23 +33,24 @@ def dedup(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (),
     The kept row is the least by ``order_by`` (ascending, NULLs last), then by
     ``tie_break`` and the remaining columns, so the choice is deterministic.
 
-    It runs as an aggregation: ``min`` of a struct whose leading fields encode
-    the order.  Spark combines rows map-side before the shuffle, so a key
-    with a huge number of copies (NULL ids, a redelivered batch) sends at most
-    one row per input partition instead of landing whole in one task.
+    It runs as an aggregation: ``min`` of a struct whose fields encode the
+    order, each column as (is NULL, value).  Every column is part of the
+    order, so the struct also carries the row.  Spark combines rows
+    map-side before the shuffle, so a key with a huge number of copies
+    (NULL ids, a redelivered batch) sends at most one row per input
+    partition instead of landing whole in one task.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     order = list(order_by) + [c for c in tie_break if c not in order_by]
     order += [c for c in rest if c not in order]
-    sort_fields: list[Column] = []
+    fields: list[Column] = []
     for i, name in enumerate(order):
-        sort_fields.append(F.col(name).isNull().alias(f"_n{i}"))
-        sort_fields.append(F.col(name).alias(f"_v{i}"))
-    payload = [F.col(c).alias(f"_p_{c}") for c in rest]
-    best = F.min(F.struct(*sort_fields, *payload)).alias("_best")
-    kept = df.groupBy(*keys).agg(best)
-    return kept.select(*keys, *[F.col(f"_best._p_{c}").alias(c) for c in rest]).select(*df.columns)
+        fields.append(F.col(name).isNull().alias(f"_n{i}"))
+        fields.append(F.col(name).alias(f"_v{i}"))
+    kept = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
+    return kept.select(*keys, *[F.col(f"_best._v{order.index(c)}").alias(c) for c in rest]) \
+               .select(*df.columns)
 
 
 def parse_transactions(raw: DataFrame) -> DataFrame:
