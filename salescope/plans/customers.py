@@ -8,13 +8,14 @@ from salescope.operators import customers as ops
 from salescope.operators.windows import running_percentile as _running_percentile
 from salescope.operators.windows import running_total as _running_total
 from salescope.plans import inputs
+from salescope.session import materialize
 
 _RUNNING_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "amount")
 
 
 def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative spend of each customer over time, on every enriched row."""
-    en = inputs.enriched(spark, data_dir).select(*_RUNNING_COLUMNS)
+    en = materialize(inputs.enriched(spark, data_dir).select(*_RUNNING_COLUMNS))
     return _running_total(en)
 
 
@@ -61,7 +62,8 @@ def monthly_new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases far from their category's median amount."""
-    return ops.amount_outliers(inputs.cleaned(spark, data_dir))
+    clean = inputs.cleaned(spark, data_dir).select("transaction_id", "category", "amount")
+    return ops.amount_outliers(materialize(clean))
 
 
 def largest_transactions_preview(spark: SparkSession, data_dir: str) -> DataFrame:

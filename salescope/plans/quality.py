@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from salescope.operators import quality as q
 from salescope.operators import sales
 from salescope.plans import inputs
-from salescope.session import output_dir
+from salescope.session import materialize, output_dir
 from salescope.sources.sinks import write_parquet
 
 
 def flagship_steps(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
     """The eight steps of the leaderboard job as (name, rows after the step)."""
     raw = inputs.purchases(spark, data_dir)
-    clean = inputs.cleaned(spark, data_dir)
-    en = inputs.enriched(spark, data_dir)
+    en = materialize(inputs.enriched(spark, data_dir))
+    # The enriched view holds every cleaned purchase at least once, and each
+    # cleaned purchase has its own transaction id (NULL ids share one row).
+    clean = en.select("transaction_id").distinct()
     has_category = en.filter(F.col("category").isNotNull())
     positive = has_category.filter(F.col("amount") > 0)
     groups = positive.groupBy(*sales.LEADERBOARD_KEYS).agg(F.count(F.lit(1)).alias("units_sold"))
@@ -95,7 +97,7 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue total of each report against the enriched source total."""
-    en = inputs.enriched(spark, data_dir)
+    en = materialize(inputs.enriched(spark, data_dir))
     reports = {
         "customer_aggregations": (sales.by_customer(en), "total_amount"),
         "category_aggregations": (sales.by_category(en), "revenue"),
@@ -110,7 +112,7 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enriched row labelled with the leaderboard step that drops it."""
-    en = inputs.enriched(spark, data_dir)
+    en = materialize(inputs.enriched(spark, data_dir))
     ranked = sales.rank_within(
         sales.min_support(sales.sales_stats(sales.leaderboard_input(en))), "category",
         "total_revenue", ties=(F.col("product_id").asc_nulls_last(),

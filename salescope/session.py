@@ -8,7 +8,7 @@ session, so one setting points a whole deployment at shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session setting that names the root folder for written outputs.
 OUTPUT_DIR_KEY = "salescope.output.dir"
@@ -66,3 +66,18 @@ def output_dir(spark: SparkSession, name: str | None = None) -> str:
     root = spark.conf.get(OUTPUT_DIR_KEY, None) or f"{shared_dir(spark)}/salescope-output"
     root = root.rstrip("/")
     return f"{root}/{name}" if name else root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue
+    from the stored rows.
+
+    Use before a DataFrame feeds several branches of one job: each branch
+    then reads the stored rows instead of recomputing the lineage, and a
+    lost executor costs a re-read rather than a recomputation.  Requires
+    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/salescope-checkpoints")
+    return df.checkpoint(eager=True)
