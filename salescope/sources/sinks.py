@@ -8,6 +8,7 @@ stop replaces partial output and never appends to it.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -48,13 +49,22 @@ def write_output(df: DataFrame, root: str, name: str) -> str:
     return write_parquet(df.repartition(1), path)
 
 
-def write_reports(spark: SparkSession, outputs: dict[str, DataFrame], root: str) -> DataFrame:
+def write_reports(spark: SparkSession, outputs: dict[str, DataFrame], root: str,
+                  parallel: int = 4) -> DataFrame:
     """Write each named DataFrame to ``root/<name>`` and return a manifest
     with one row per output: output_name and the row_count read back from
-    the written files."""
+    the written files.
+
+    Up to ``parallel`` writes run at once: they are independent Spark jobs,
+    and the scheduler interleaves their tasks, so small outputs do not
+    leave the cluster idle one after another.
+    """
+    root = root.rstrip("/")
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(outputs)))) as pool:
+        paths = list(pool.map(lambda item: write_parquet(item[1], f"{root}/{item[0]}"),
+                              outputs.items()))
     manifest = None
-    for name, df in outputs.items():
-        path = write_parquet(df, f"{root.rstrip('/')}/{name}")
+    for name, path in zip(outputs, paths):
         counted = (spark.read.parquet(path).groupBy().count()
                    .select(F.lit(name).alias("output_name"),
                            F.col("count").cast("bigint").alias("row_count")))
