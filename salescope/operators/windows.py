@@ -53,17 +53,75 @@ def running_total(en: DataFrame, by: str = "customer_id", order: str = "transact
 
 def running_percentile(en: DataFrame, p: float = 0.9, by: str = "customer_id",
                        order: str = "transaction_date", value: str = "amount",
-                       name: str = "percentile_90", accuracy: int = 1000) -> DataFrame:
+                       name: str = "percentile_90", accuracy: int = 1000,
+                       hot_rows: int = 1_000_000, sketch_k: int = 4096) -> DataFrame:
     """Approximate running ``p`` percentile of ``value`` per ``by`` key over
     the same frame as ``running_total`` (NULL times first, equal times
-    sharing one set).
+    sharing one set; NaN counts as the largest value).
 
-    The rank of the returned value is within n / ``accuracy`` of
-    ceil(p * n) for a set of n values, and the value is exact for sets of up
-    to ``accuracy`` values: Spark's summary only merges samples once their
-    combined weight reaches 2 * n / ``accuracy``.  The summary's size, and
-    so the cost per row, is bounded by ``accuracy``, not by the history.
+    Keys with fewer than ``hot_rows`` rows use a window ``percentile_approx``:
+    the rank of the result is within ceil(n / ``accuracy``) of ceil(p * n)
+    for a set of n values, and the summary, so the cost per row, stays
+    bounded by ``accuracy`` however long the history.
+
+    Keys with ``hot_rows`` rows or more (a wholesale account) would make one
+    task walk their whole history, so their rows are split by UTC hour
+    instead: a KLL sketch of each earlier hour is merged into a prefix
+    sketch, which each row merges with the running sketch of its own hour.
+    KLL sketches of ``sketch_k`` items are exact up to ``sketch_k`` values
+    and keep the normalised rank error near 1.65 / ``sketch_k`` beyond.
     """
+    counts = en.groupBy(by).agg(F.count(F.lit(1)).alias("_key_rows"))
+    hot_keys = counts.filter(F.col("_key_rows") >= hot_rows).select(
+        F.col(by).alias("_hot_key"), F.lit(True).alias("_hot"))
+    marked = en.join(hot_keys, en[by].eqNullSafe(hot_keys["_hot_key"]), "left").drop("_hot_key")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    cold = marked.filter(~is_hot).drop("_hot")
+    hot = marked.filter(is_hot).drop("_hot")
     w = Window.partitionBy(by).orderBy(F.col(order).asc_nulls_first()) \
               .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return en.withColumn(name, F.percentile_approx(value, p, accuracy).over(w))
+    cold = cold.withColumn(name, F.percentile_approx(value, p, accuracy).over(w))
+    return cold.unionByName(_chunked_percentile(hot, p, by, order, value, name, sketch_k))
+
+
+def _chunked_percentile(rows: DataFrame, p: float, by: str, order: str, value: str,
+                        name: str, k: int) -> DataFrame:
+    """Running percentile of hot keys from hourly KLL sketches.
+
+    NaN enters the sketches as +Infinity, the top of the order, so the
+    inclusive quantile at the constant rank ``p`` is the item of rank
+    ceil(p * n); a +Infinity answer is told apart from NaN by counts.
+    """
+    chunk = "_chunk"
+    inf = float("inf")
+    sketched = F.when(F.isnan(value), F.lit(inf)).otherwise(F.col(value))
+    is_nan = F.isnan(value)
+    rows = rows.withColumn(chunk, F.floor(F.unix_seconds(order) / 3600))
+    within = Window.partitionBy(by, chunk).orderBy(F.col(order).asc_nulls_first()) \
+                   .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({
+        "_w_sk": F.kll_sketch_agg_double(sketched, F.lit(k)).over(within),
+        "_w_n": F.count(value).over(within),
+        "_w_nan": F.count_if(is_nan).over(within)})
+    chunks = rows.groupBy(by, chunk).agg(
+        F.kll_sketch_agg_double(sketched, F.lit(k)).alias("_sk"),
+        F.count(value).alias("_n"), F.count_if(is_nan).alias("_nan"))
+    before = Window.partitionBy(by).orderBy(F.col(chunk).asc_nulls_first()) \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    prior = chunks.select(
+        F.col(by).alias("_p_key"), F.col(chunk).alias("_p_chunk"),
+        F.kll_merge_agg_double("_sk", F.lit(k)).over(before).alias("_p_sk"),
+        F.sum("_n").over(before).alias("_p_n"), F.sum("_nan").over(before).alias("_p_nan"))
+    joined = rows.join(prior, rows[by].eqNullSafe(prior["_p_key"])
+                       & rows[chunk].eqNullSafe(prior["_p_chunk"]), "left")
+    n_all = F.coalesce("_p_n", F.lit(0)) + F.col("_w_n")
+    n_nan = F.coalesce("_p_nan", F.lit(0)) + F.col("_w_nan")
+    merged = F.when(F.col("_p_sk").isNull(), F.col("_w_sk")) \
+              .otherwise(F.kll_sketch_merge_double("_p_sk", "_w_sk"))
+    q = F.kll_sketch_get_quantile_double(merged, F.lit(p))
+    top = F.ceil(F.lit(p) * n_all) > n_all - n_nan
+    result = (F.when(n_all == 0, F.lit(None).cast("double"))
+               .when((q == inf) & top, F.lit(float("nan")))
+               .otherwise(q))
+    return joined.withColumn(name, result).drop(
+        chunk, "_w_sk", "_w_n", "_w_nan", "_p_key", "_p_chunk", "_p_sk", "_p_n", "_p_nan")
