@@ -26,14 +26,16 @@ def as_of_literal(as_of: dt.datetime | str | None) -> Column:
 
 
 def attach(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Add the columns of a one-row DataFrame to every row of ``df``.
+    """Add the columns of a one-row DataFrame (a global aggregate) to every
+    row of ``df``.
 
-    The one-row side is broadcast and joined on a constant, so no data is
-    multiplied and nothing passes through the Python driver.
+    The row is read as one scalar subquery: Spark computes it once, before
+    the main query, and uses it as a constant, with no join and nothing
+    passing through the Python driver.
     """
-    return (df.withColumn("_one", F.lit(1))
-              .join(F.broadcast(scalars.withColumn("_one", F.lit(1))), "_one")
-              .drop("_one"))
+    packed = scalars.select(F.struct(*scalars.columns).alias("_s")).scalar()
+    return df.withColumn("_s", packed).select(
+        *df.columns, *[F.col("_s")[c].alias(c) for c in scalars.columns])
 
 
 def monthly_category_revenue(clean: DataFrame) -> DataFrame:
