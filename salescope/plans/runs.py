@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import runlog as r
 from salescope.plans import inputs
+from salescope.session import materialize
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,9 @@ def stage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage durations against the same job's recent runs."""
-    return r.stage_regressions(_stages(spark, data_dir), _runs(spark, data_dir))
+    lines = materialize(_lines(spark, data_dir))
+    tasks = r.task_events(lines)
+    return r.stage_regressions(r.stage_metrics(tasks), r.run_summary(lines, tasks))
 
 
 def run_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +109,8 @@ def task_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle, throughput, failure and regression alerts per run and stage."""
-    stages = _stages(spark, data_dir)
-    return r.performance_alerts(_tasks(spark, data_dir), stages,
-                                r.stage_regressions(stages, _runs(spark, data_dir)))
+    lines = materialize(_lines(spark, data_dir))
+    tasks = materialize(r.task_events(lines))
+    stages = r.stage_metrics(tasks)
+    return r.performance_alerts(tasks, stages,
+                                r.stage_regressions(stages, r.run_summary(lines, tasks)))
