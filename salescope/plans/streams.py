@@ -45,7 +45,7 @@ def _clean(spark: SparkSession, data_dir: str) -> str:
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """First arrival of every purchase id, cleaned, from the streamed feed."""
-    return spark.read.parquet(_clean(spark, data_dir))
+    return purchases.cleaned_table(spark, _clean(spark, data_dir))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streaming jobs over arriving purchases.
 
-``clean_stream`` appends each purchase id's first arrival to a cleaned
+``clean_stream`` adds each purchase id's first arrival to a cleaned
 table.  ``daily_revenue_stream`` and ``customer_spend_stream`` read that
 table as a stream and keep their results current with Spark's state
 store, so late purchases update their own day or customer and a restart
@@ -9,6 +9,9 @@ resumes from the checkpoint without counting anything twice.
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,47 +22,67 @@ from salescope.streaming.tables import latest_version, read_stream, read_table,
 RAW_COLUMNS = ("transaction_id", "customer_id", "product_id", "category", "amount", "timestamp")
 
 
-def _first_arrivals(batch: DataFrame) -> DataFrame:
-    """Per transaction id, the row that arrived first in this batch: by file
-    modification time, file path and row position."""
-    order = F.struct(
-        F.col("_metadata.file_modification_time").alias("t"),
-        F.col("_metadata.file_path").alias("f"),
-        F.col("_metadata.row_index").alias("r"),
-        *[F.col(c).alias(f"p_{c}") for c in RAW_COLUMNS])
-    first = (batch.filter(F.col("transaction_id").isNotNull())
-                  .groupBy("transaction_id").agg(F.min(order).alias("_first")))
-    return first.select(*[F.col(f"_first.p_{c}").alias(c) for c in RAW_COLUMNS])
-
-
 def clean_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                  max_files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
-    """Stream raw purchases from ``source`` and append, per transaction id,
-    the first arrival (parsed as in clean_transactions) to the Parquet table
+    """Stream raw purchases from ``source`` and add, per transaction id, the
+    first arrival (parsed as in clean_transactions) to the Parquet table
     ``table``.  Rows with a NULL id are dropped; later copies are dropped
     however late they come.
 
-    Each micro-batch keeps its first arrival per id and anti-joins the ids
-    already in the table, which also makes a re-run batch append nothing
-    twice.
+    Spark's state store keeps, per id, only its first arrival (file, row
+    position) and the first and last batch times it was seen.  An id whose
+    first and last times are this batch's is new: its row is read back from
+    this batch's source files by position and written to the folder
+    ``table/batch=<id>``.  Each batch touches only its own rows and ids, and
+    a batch that runs again after a failure finds its folder complete and
+    writes nothing, so no row is added twice.
     """
-    raw = read_stream(spark, source, max_files_per_trigger).select(*RAW_COLUMNS, "_metadata")
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        fresh = _first_arrivals(batch)
-        seen = read_table(spark, table)
-        if seen is not None:
-            fresh = fresh.join(seen.select("transaction_id"), "transaction_id", "left_anti")
-        parse_transactions(fresh).select(*CLEAN_TRANSACTION_COLUMNS) \
-            .write.mode("append").parquet(table)
-
-    writer = (raw.writeStream.foreachBatch(append_new)
-                 .option("checkpointLocation", checkpoint))
+    raw = read_stream(spark, source, max_files_per_trigger)
+    arrival = F.struct(F.col("_metadata.file_modification_time").alias("t"),
+                       F.col("_metadata.file_path").alias("f"),
+                       F.col("_metadata.row_index").alias("r"))
+    seen = (raw.filter(F.col("transaction_id").isNotNull())
+               .withColumn("_batch_time", F.current_timestamp())
+               .groupBy("transaction_id")
+               .agg(F.min(arrival).alias("_first"), F.min("_batch_time").alias("_since"),
+                    F.max("_batch_time").alias("_last")))
+    schema = spark.read.parquet(source).schema
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        out = f"{table.rstrip('/')}/batch={batch_id}"
+        if read_table(spark, out) is not None and _complete(out):
+            return
+        new = batch.filter(F.col("_since") == F.col("_last")).select(
+            F.col("_first.f").alias("_f"), F.col("_first.r").alias("_r"))
+        files = [r._f for r in new.select("_f").distinct().collect()]
+        if files:
+            rows = (spark.read.schema(schema).parquet(*files)
+                         .select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("_f"),
+                                 F.col("_metadata.row_index").alias("_r")))
+            first = rows.join(new, ["_f", "_r"]).select(*RAW_COLUMNS)
+        else:
+            first = spark.createDataFrame([], schema).select(*RAW_COLUMNS)
+        parse_transactions(first).select(*CLEAN_TRANSACTION_COLUMNS) \
+            .write.mode("overwrite").parquet(out)
+
+    writer = (seen.writeStream.outputMode("update").foreachBatch(add_new)
+                  .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _complete(folder: str) -> bool:
+    """True when a Parquet folder was committed (its _SUCCESS marker exists)."""
+    fs, base = pafs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
+    return fs.get_file_info(f"{base}/_SUCCESS").type != pafs.FileType.NotFound
+
+
+def cleaned_table(spark: SparkSession, table: str) -> DataFrame:
+    """The cleaned purchases written by ``clean_stream``."""
+    return spark.read.parquet(table).select(*CLEAN_TRANSACTION_COLUMNS)
+
+
 def daily_revenue_stream(spark: SparkSession, clean_table: str, result: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Transactions and revenue per UTC date of the cleaned purchases,
@@ -68,7 +91,7 @@ def daily_revenue_stream(spark: SparkSession, clean_table: str, result: str, che
     The state holds one row per day, so it stays small, and no watermark
     drops late purchases: they update their own day.
     """
-    rows = read_stream(spark, clean_table).filter(F.col("transaction_date").isNotNull())
+    rows = read_stream(spark, clean_table).drop("batch").filter(F.col("transaction_date").isNotNull())
     days = rows.groupBy(utc_date("transaction_date").alias("date")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("_sum"))
 
@@ -90,7 +113,7 @@ def customer_spend_stream(spark: SparkSession, clean_table: str, result_root: st
     The state store keeps each customer's running totals; a batch emits only
     the customers it touched, and ``tables.upsert`` replaces their rows.
     """
-    rows = read_stream(spark, clean_table).filter(F.col("customer_id").isNotNull())
+    rows = read_stream(spark, clean_table).drop("batch").filter(F.col("customer_id").isNotNull())
     spend = rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("_sum"),
         F.max("transaction_date").alias("last_purchase"))

@@ -86,7 +86,7 @@ def test_restart_adds_no_row_twice(spark, data_root, scratch_dir):
 
     ordered = raw.withColumn("_f", F.when(F.col("_r") < n // 3, 0)
                                     .when(F.col("_r") < 2 * n // 3, 1).otherwise(2))
-    clean = spark.read.parquet(table)
+    clean = purchases.cleaned_table(spark, table)
     _same(clean, _first_arrivals(ordered))
     spend = purchases.customer_spend_table(spark, result)
     expected = (clean.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
