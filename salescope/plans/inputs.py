@@ -11,7 +11,7 @@ from salescope.sources.feeds import load_table, spread
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw purchase feed, all text."""
-    return spread(load_table(spark, data_dir, "purchase_feed"), "transaction_id")
+    return spread(load_table(spark, data_dir, "purchase_feed"))
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listener_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-log lines of many runs, one row per JSON line."""
-    return spread(load_table(spark, data_dir, "listener_events"), "log_path")
+    return spread(load_table(spark, data_dir, "listener_events"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,19 +55,20 @@ def load_table(spark: SparkSession, root: str, name: str, fmt: str | None = None
     raise ValueError(f"unknown format {fmt!r}")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores
-    (a small file with few row groups) over all cores, hashing on ``keys``.
+    (a small file with few row groups) evenly over all cores.
 
     Large inputs already scan in many splits and pass through unchanged, so
     this adds a shuffle only where the data is small enough for it to be
-    cheap and the scan would otherwise leave most cores idle.  Hashing on the
-    key of the first aggregation lets that aggregation reuse the partitioning
-    instead of shuffling again.
+    cheap and the scan would otherwise leave most cores idle.  Rows are dealt
+    round-robin rather than hashed on a key, so a hot key still spreads over
+    every partition and the aggregations that follow combine it map-side
+    before their own shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
+        return df.repartition(cores)
     return df
 
 
