@@ -129,3 +129,17 @@ def test_global_ranks_equal_single_window(spark):
                     sorted(expected.collect(), key=by_product)):
         assert g.product_id == e.product_id and same(g.revenue, e.revenue)
         assert (g.rn, g.dr) == (e.rn, e.dr)
+
+
+def test_dedup_combines_a_hot_id_before_the_shuffle(spark):
+    # made-up feed where one transaction id holds a third of all rows
+    rows = [("HOT", f"C{i % 7}", "P1", "Books", f"{10 + i % 50}.00", "2026-05-01 10:00:00")
+            for i in range(3000)]
+    rows += [(f"T{i}", "C1", "P2", "Toys", "20.00", "2026-05-02 10:00:00") for i in range(6000)]
+    raw = spark.createDataFrame(rows, TX_SCHEMA).repartition(6)
+    clean = clean_transactions(raw)
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan
+    hot = clean.filter("transaction_id = 'HOT'").collect()
+    assert len(hot) == 1 and hot[0].amount == 10.0 and hot[0].customer_id == "C0"
+    assert clean.count() == 6001
