@@ -11,6 +11,8 @@ from salescope.operators.sales import product_leaderboard
 from salescope.plans import sales as jobs
 from tests.compare import assert_same, checked
 
+# Made-up customer and purchase rows for the tests, with NULLs, ties, repeated
+# ids, an unknown customer and unparseable amounts and times.
 CUSTOMERS = [
     ("C1", "ann lee", "ann@example.com", "USA", "VIP"),
     ("C2", " bo ", "bo@a@b", "USA", "Regular"),

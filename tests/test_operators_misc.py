@@ -33,6 +33,7 @@ def test_preview_orders_before_limiting(spark):
 
 
 def test_enrich_many_chains_joins(spark):
+    # made-up fact and dimension rows for the test
     fact = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, code string")
     dim1 = spark.createDataFrame([(1, "x"), (2, "y")], "id int, name string")
     dim2 = spark.createDataFrame([("a", 10)], "code string, weight int")

@@ -27,6 +27,7 @@ def test_rule_check_matches_filters(spark, sf01):
 
 
 def test_rule_that_does_not_compile(spark):
+    # made-up table and rules for the test; the second rule names a missing column
     df = spark.createDataFrame([(1,), (None,)], "a int")
     rules = spark.createDataFrame([(1, "t", "a", "a > 0", 0.9), (2, "t", "b", "b > 0", 0.9)],
                                   "rule_id int, table_name string, field string, rule string, "
@@ -54,6 +55,7 @@ def test_edge_completeness_and_score(spark):
     counts = q.step_counts([("load", tx), ("dedup", clean_transactions(tx))])
     dedup = [r for r in q.completeness(counts).collect() if r.step == "dedup"][0]
     assert (dedup.completeness, dedup.status) == (87.5, "Failed")
+    # a made-up spec row for the test: amounts from 10 to 5000
     specs = spark.createDataFrame([("purchase_feed", "amount", "double", True, False, 10.0, 5000.0)],
                                   "table_name string, field string, declared_type string, "
                                   "required boolean, is_key boolean, min_value double, "
