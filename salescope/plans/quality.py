@@ -8,12 +8,13 @@ from salescope.operators import quality as q
 from salescope.operators import sales
 from salescope.plans import inputs
 from salescope.session import materialize, output_dir
+from salescope.sources.feeds import load_table
 from salescope.sources.sinks import write_parquet
 
 
 def flagship_steps(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
     """The eight steps of the leaderboard job as (name, rows after the step)."""
-    raw = inputs.purchases(spark, data_dir)
+    raw = load_table(spark, data_dir, "purchase_feed")
     en = materialize(inputs.enriched(spark, data_dir))
     # The enriched view holds every cleaned purchase at least once, and each
     # cleaned purchase has its own transaction id (NULL ids share one row).
