@@ -47,16 +47,21 @@ def build_session(app_name: str = "salescope", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    Falls back to the checkpoint folder set on the SparkContext.  Raises when
-    neither is set, rather than writing to a machine-local folder.
+    Falls back to the checkpoint folder set on the SparkContext, then to a
+    subfolder of the session's warehouse (``spark.sql.warehouse.dir``), the
+    other location a cluster names for shared tables.  It never picks a
+    temporary folder of its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "No shared folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach")
+        folder = warehouse.rstrip("/") + "/_salescope"
     return folder.rstrip("/")
 
 
