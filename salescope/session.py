@@ -31,6 +31,8 @@ def build_session(app_name: str = "salescope", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Remove checkpoint files once the checkpointed DataFrames are gone.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if event_log_dir:
         conf.update({
