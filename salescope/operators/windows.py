@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from salescope.functions import money, utc_date
+from salescope.operators.enrich import bounded_broadcast
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -71,9 +72,10 @@ def running_percentile(en: DataFrame, p: float = 0.9, by: str = "customer_id",
     KLL sketches of ``sketch_k`` items are exact up to ``sketch_k`` values
     and keep the normalised rank error near 1.65 / ``sketch_k`` beyond.
     """
-    counts = en.groupBy(by).agg(F.count(F.lit(1)).alias("_key_rows"))
-    hot_keys = counts.filter(F.col("_key_rows") >= hot_rows).select(
-        F.col(by).alias("_hot_key"), F.lit(True).alias("_hot"))
+    counts = en.select(by).groupBy(by).agg(F.count(F.lit(1)).alias("_key_rows"))
+    # At most rows / hot_rows keys qualify; broadcast them once that count is checked.
+    hot_keys = bounded_broadcast(counts.filter(F.col("_key_rows") >= hot_rows).select(
+        F.col(by).alias("_hot_key"), F.lit(True).alias("_hot")))
     marked = en.join(hot_keys, en[by].eqNullSafe(hot_keys["_hot_key"]), "left").drop("_hot_key")
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     cold = marked.filter(~is_hot).drop("_hot")
