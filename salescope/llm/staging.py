@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 
 from salescope.session import shared_dir
 
-ROWS_PER_BIN = 20_000
+ROWS_PER_BIN = 2_000
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -25,7 +25,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 def number_rows(df: DataFrame, within: list[str], order: list[Column], name: str,
                 rows: int) -> DataFrame:
-    """Add ``name``: a gapless number from 0 in every group of ``within``.
+    """Add ``name``: a gapless number from 0 in every group of ``within``, columns
+    without nulls.
 
     Rows are dealt over hash bins of about ``ROWS_PER_BIN`` rows by the values
     of ``order``, which should identify a row; numbers run through the bins in
@@ -38,13 +39,11 @@ def number_rows(df: DataFrame, within: list[str], order: list[Column], name: str
     earlier = Window.partitionBy(*within).orderBy("_bin").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = binned.groupBy(*keys).count().select(
-        *[F.col(k).alias(f"_{k}") for k in keys],
-        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+        *keys, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
     local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    match = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    return (binned.withColumn("_local", local).join(offsets, match)
+    return (binned.withColumn("_local", local).join(offsets, keys)
             .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
-            .drop("_bin", "_local", "_offset", *[f"_{k}" for k in keys]))
+            .drop("_bin", "_local", "_offset"))
 
 
 def components(links: DataFrame) -> DataFrame:
