@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from salescope.llm.staging import stage
 
-TABLES = 12
+TABLES = 16
 PROBES = 10
 # The added coordinate, as a share of the vectors' mean distance from their centre.
 LIFT = 0.3
@@ -128,9 +128,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, tables: int
     blocks = stage(placed.groupBy("bucket").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "blocks")
     rows = placed.join(blocks, "bucket").withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+        "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).drop("blocks")
     asked = probing.join(blocks, "bucket").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     near = asked.groupBy("bucket", "block").cogroup(rows.groupBy("bucket", "block")).applyInPandas(
         _rank(count), "query_id long, vec_id long, score double")
     found = stage(near.distinct(), "near")
