@@ -28,7 +28,7 @@ class Table:
     """A hash table from 64-bit keys to numbers that looks up whole arrays."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        bits = max(4, int(4 * len(keys)).bit_length())
+        bits = max(4, (2 * len(keys)).bit_length())
         self.mask, self.shift = (1 << bits) - 1, np.uint64(64 - bits)
         self.keys = np.full(1 << bits, _EMPTY)
         self.values = np.full(1 << bits, np.nan, values.dtype)
@@ -41,6 +41,13 @@ class Table:
             left = np.delete(left, first)
             slots[left] = (slots[left] + 1) & self.mask
 
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray]:
+        full = self.keys != _EMPTY
+        return self.keys[full], self.values[full]
+
+    def __setstate__(self, entries: tuple[np.ndarray, np.ndarray]) -> None:
+        self.__init__(*entries)
+
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
 

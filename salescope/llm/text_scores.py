@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm import ppm, wordscan
-from salescope.llm.staging import stage
+from salescope.llm.staging import map_texts, stage
 
-MODEL_ENTRIES = 2_000_000
+MODEL_ENTRIES = 1_000_000
 FREQUENT_WORDS = 200_000
 SMOOTHING = 0.1
 _WORDS = -1
@@ -106,8 +106,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ppm.ORDER,
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    counts = stage(docs.where(~F.col("held_out")).select("text")
-                   .mapInArrow(_count(order), "kind int, key long, n long")
+    counts = stage(map_texts(docs.where(~F.col("held_out")).select("text"),
+                             _count(order), "kind int, key long, n long")
                    .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
     words = counts.where(F.col("kind") == _WORDS)
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
@@ -118,24 +118,24 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ppm.ORDER,
     whole = float(np.log10(tokens + SMOOTHING * (distinct + 1)))
 
     least = _least_count(words, frequent)
-    often = words.where(F.col("n") >= least).select("key", "n").toPandas()
-    often = often[often["key"] != _END_KEY]
-    table = ppm.Table(often["key"].to_numpy(np.int64).view(np.uint64),
-                      np.log10(often["n"].to_numpy(float) + SMOOTHING))
+    often = words.where((F.col("n") >= least) & (F.col("key") != _END_KEY)).toArrow()
+    table = ppm.Table(often["key"].to_numpy().view(np.uint64),
+                      np.log10(often["n"].to_numpy() + SMOOTHING))
 
     shorter = F.explode(F.array(*[F.struct(
         F.lit(k).alias("kind"), F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key"))
         for k in range(order + 1)])).alias("node")
     nodes = stage(counts.where(F.col("kind") == order).select(shorter, "n")
                   .groupBy("node.kind", "node.key").agg(F.sum("n").alias("n")), "contexts")
-    kept = nodes.where(F.col("n") >= _least_count(nodes, entries)).toPandas()
-    model = ppm.build([(part["key"].to_numpy(np.int64).view(np.uint64), part["n"].to_numpy())
-                       for k in range(order + 1) for part in [kept[kept["kind"] == k]]])
+    kept = nodes.where(F.col("n") >= _least_count(nodes, entries)).toArrow()
+    kinds, keys, n = (kept[name].to_numpy() for name in ("kind", "key", "n"))
+    model = ppm.build([(keys[kinds == k].view(np.uint64), n[kinds == k])
+                       for k in range(order + 1)])
     shared = spark.sparkContext.broadcast((model, table))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stage(docs.mapInArrow(
-        _score(shared), f"row long, doc_id {kind}, held_out boolean, n_tokens long, "
+    scored = stage(map_texts(
+        docs, _score(shared), f"row long, doc_id {kind}, held_out boolean, n_tokens long, "
         "n_frequent long, frequent_logs double, score double, rare array<long>, "
         "times array<long>"), "scored")
     rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("word"))
