@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm import wordscan
-from salescope.llm.staging import components, stage
+from salescope.llm.staging import components, map_texts, stage
 
 TREES = 16
 DEPTH = 6
@@ -144,8 +144,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     doc_id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stage(docs.mapInArrow(
-        _sign(width), "doc_id long, n_shingles long, set_key long, labels binary, digest binary"),
+    signed = stage(map_texts(
+        docs, _sign(width), "doc_id long, n_shingles long, set_key long, labels binary, digest binary"),
         "signatures")
     full = signed.where("n_shingles > 0 and doc_id is not null")
     leaders = stage(full.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("leader")),
@@ -161,9 +161,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     pairs = ordered.mapInArrow(_neighbours(percent / 100 - SIGNATURE_SLACK),
                                "a long, b long").where("a < b").distinct()
     links = stage(
-        pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_confirm(width, percent), "b long, a long"), "confirmed")
+        map_texts(
+            pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"),
+            _confirm(width, percent), "a long, b long"), "confirmed")
     groups = components(links)
     found = leaders.join(groups, F.col("leader") == F.col("node"), "left").select(
         "set_key", "n_shingles", F.coalesce("component", "leader").alias("found"))

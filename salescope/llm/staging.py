@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 from salescope.session import shared_dir
 
 ROWS_PER_BIN = 2_000
+BATCH_BYTES = "4m"
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +24,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(docs: DataFrame, run, schema) -> DataFrame:
+    """``docs.mapInArrow(run, schema)`` in batches of a few megabytes.
+
+    Spark's default batches are up to 64 MB, which a task holds several times
+    over.  The limit is a session setting and stays lowered, as the result may be
+    computed at any later time.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs.mapInArrow(run, schema)
+
+
 def number_rows(df: DataFrame, within: list[str], order: list[Column], name: str,
                 rows: int) -> DataFrame:
     """Add ``name``: a gapless number from 0 in every group of ``within``, columns
@@ -49,24 +61,37 @@ def number_rows(df: DataFrame, within: list[str], order: list[Column], name: str
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the undirected ``links`` (a, b).
 
-    Returns (node, component) with the smallest node reachable, for nodes that
-    have a link.  Every pass takes the smallest label among the neighbours and
-    then the label of that label, so long chains shorten geometrically; each
-    pass is a written table.
+    Returns (node, component) with the smallest node reachable, for every linked
+    node but that smallest one.  In each round a node hooks on to its smallest
+    neighbour if that is smaller, chains of hooks are followed to their end by
+    doubling, and links are redrawn between those ends.  Few links outlive a
+    round; every round is a written table.
     """
-    both = stage(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(),
-                 "links")
-    labels = stage(both.groupBy(F.col("a").alias("node"))
-                   .agg(F.least(F.min("b"), F.col("node")).alias("component")), "labels")
+    links = stage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                  .where("a < b").distinct(), "links")
+    labels = None
     while True:
-        near = (both.join(labels, F.col("b") == F.col("node"))
-                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("nearest")))
-        hooked = labels.join(near, "node").select(
-            "node", F.col("component").alias("before"),
-            F.least("component", "nearest").alias("hook"))
-        parents = labels.select(F.col("node").alias("parent"), F.col("component").alias("jump"))
-        moved = stage(hooked.join(parents, F.col("hook") == F.col("parent"), "left").select(
-            "node", "before", F.coalesce("jump", "hook").alias("component")), "labels")
-        labels = moved.select("node", "component")
-        if moved.where("before <> component").isEmpty():
+        hooks = stage(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component")),
+                      "hooks")
+        while True:
+            ends = hooks.select(F.col("node").alias("component"), F.col("component").alias("next"))
+            longer = stage(hooks.join(ends, "component", "left").select(
+                "node", F.coalesce("next", "component").alias("component"), "next"), "hooks")
+            hooks = longer.drop("next")
+            if longer.where("next is not null").isEmpty():
+                break
+        ends = hooks.select("node", F.col("component").alias("end"))
+        if labels is None:
+            labels = hooks
+        else:
+            moved = labels.withColumnRenamed("node", "member").join(
+                ends, F.col("component") == F.col("node"), "left").select(
+                F.col("member").alias("node"), F.coalesce("end", "component").alias("component"))
+            labels = stage(moved.union(hooks), "labels")
+        for side in "ab":
+            links = links.join(ends.withColumnRenamed("node", side), side, "left").withColumn(
+                side, F.coalesce("end", side)).drop("end")
+        links = stage(links.where("a <> b")
+                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+        if links.isEmpty():
             return labels
