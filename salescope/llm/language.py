@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salescope.llm import wordscan
+from salescope.llm.staging import map_texts
 
 UNKNOWN = "und"
 GRAMS = 3
@@ -122,9 +123,9 @@ def learn(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
                                for x in (lang, min(1.0, texts / n))])
         chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
                                 < share[F.col("lang")])
-        rows = (chosen.select("text", "lang").mapInArrow(count, "lang long, feature long, n long")
-                .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
-        counts[rows["lang"], rows["feature"]] += rows["n"]
+        rows = (map_texts(chosen.select("text", "lang"), count, "lang long, feature long, n long")
+                .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow())
+        counts[rows["lang"].to_numpy(), rows["feature"].to_numpy()] += rows["n"].to_numpy()
     rates = counts / counts.sum(1, keepdims=True)
     code = codewords(len(languages))
     weights, trust = [], []
@@ -172,4 +173,4 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
 
     schema = (StructType([docs.schema[name] for name in keep]).add("lang_pred", "string").add("score", "double")
               .add("ambiguous", "boolean"))
-    return docs.mapInArrow(run, schema)
+    return map_texts(docs, run, schema)

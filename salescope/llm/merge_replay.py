@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from salescope.llm import wordscan
+from salescope.llm.staging import map_texts
 
 # How texts are split before merging; no merge crosses a piece.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -140,5 +141,5 @@ def encode_documents(docs: DataFrame, rank_file: str, keep_ids: bool = False) ->
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     more = ", token_ids array<int>" if keep_ids else ""
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string{more}")
+    return map_texts(
+        docs.select("doc_id", "text"), run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string{more}")

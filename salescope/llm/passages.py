@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm import wordscan
+from salescope.llm.staging import map_texts, stage
 
 SEED = 6
 SPACING = 16
@@ -54,10 +55,14 @@ def seed_places(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
         whole[np.maximum(at[1:] - back, 0)] = False
     whole = whole[:len(grams)]
     top = np.uint64(0xFFFFFFFFFFFFFFFF)
-    padded = np.full(len(grams) + 2 * (SPACING - 1), top)
-    padded[SPACING - 1:SPACING - 1 + len(grams)] = np.where(whole, grams, top)
-    least = _sliding(padded, SPACING, np.minimum)
-    return np.flatnonzero(whole & (_sliding(least, SPACING, np.maximum) == grams))
+    # Texts stand apart, so that no window holds seeds of two.
+    apart = SPACING - 1
+    text = np.repeat(np.arange(1, len(at)), np.diff(at))[:len(grams)]
+    places = np.arange(len(grams)) + apart * text
+    padded = np.full(len(grams) + apart * (len(at) + 1), top)
+    padded[places] = np.where(whole, grams, top)
+    least = _sliding(_sliding(padded, SPACING, np.minimum), SPACING, np.maximum)
+    return np.flatnonzero(whole & (least[places - apart] == grams))
 
 
 def _around(hashes: np.ndarray, places: np.ndarray, low: np.ndarray, high: np.ndarray,
@@ -227,14 +232,14 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
         "doc_id is not null and text is not null")
-    seeds = docs.mapInArrow(
-        _seeds, "seed long, doc_id long, word int, before long, after long")
-    shared = (seeds.groupBy("seed").agg(
+    seeds = map_texts(
+        docs, _seeds, "seed long, doc_id long, word int, before long, after long")
+    shared = stage(seeds.groupBy("seed").agg(
         F.min(F.struct("doc_id", "word", "before", "after")).alias("other"),
         F.max("doc_id").alias("latest")).where("latest > other.doc_id")
         .select("seed", F.col("other.doc_id").alias("other"), F.col("other.word").alias("other_word"),
                 F.col("other.before").alias("other_before"),
-                F.col("other.after").alias("other_after")))
+                F.col("other.after").alias("other_after")), "shared-seeds")
     matches = seeds.join(shared, "seed").where("doc_id > other").drop("seed")
     return (matches.repartition("doc_id").sortWithinPartitions("doc_id", "other", "word", "other_word")
             .mapInArrow(_passages(least_words),
@@ -268,5 +273,5 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     spans = passages.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("first_word", "n_words")).alias("_cut"))
     joined = docs.drop("_id", "_cut").join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    return (joined.mapInArrow(_cut, joined.schema)
+    return (map_texts(joined, _cut, joined.schema)
             .where(F.col("_cut").isNull() | F.col("text").rlike(r"[^ \t-\r]")).drop("_cut"))

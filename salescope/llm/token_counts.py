@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from salescope.llm import wordscan
+from salescope.llm.staging import map_texts
 
 # The pre-token pattern of the tokenizer files this module reads.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -105,5 +106,5 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_bytes long, n_tokens long, over_limit boolean")
+    return map_texts(
+        docs.select("doc_id", "text"), run, f"doc_id {kind}, n_bytes long, n_tokens long, over_limit boolean")
