@@ -57,9 +57,9 @@ def _propagate(state: DataFrame, rows: int, shards: int) -> tuple[DataFrame, int
     """One pass over (row, link, shard, ...); returns the new state and how many
     linked documents moved."""
     cells = state.groupBy("link", "shard").count()
-    room = -(-rows // shards)
-    # At most one entry a shard for each link.  A group that is larger than a
-    # shard gets as many homes as it needs.
+    room = max(1, 3 * rows // (4 * shards))
+    # At most one entry a shard for each link.  A group of more than three
+    # quarters of a shard gets several homes, as not all others there can leave.
     homes = cells.groupBy("link").agg(
         F.sum("count").alias("members"),
         F.sort_array(F.collect_list(F.struct(
