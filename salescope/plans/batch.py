@@ -3,8 +3,6 @@ scheduled run of the leaderboard."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import sales
@@ -12,6 +10,7 @@ from salescope.plans import inputs
 from salescope.plans.sales import leaderboard
 from salescope.session import output_dir
 from salescope.sources.sinks import write_csv, write_reports
+from salescope.sources.storage import has_data
 from salescope.sources.synth import generate_customers, generate_transactions
 
 REPORTS = {
@@ -44,18 +43,19 @@ def report_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report_set(spark, data_dir, output_dir(spark, "reports"))
 
 
-def _feed_present(folder: str, name: str) -> bool:
-    return any(os.path.exists(os.path.join(folder, f"{name}.{ext}")) for ext in ("csv", "parquet"))
-
-
 def ensure_inputs(spark: SparkSession, input_dir: str) -> bool:
-    """Generate both feeds as CSV under ``input_dir`` if either is missing;
-    existing feeds are never regenerated.  Returns True if it generated."""
-    if _feed_present(input_dir, "customer_feed") and _feed_present(input_dir, "purchase_feed"):
-        return False
-    write_csv(generate_customers(spark), os.path.join(input_dir, "customer_feed.csv"))
-    write_csv(generate_transactions(spark), os.path.join(input_dir, "purchase_feed.csv"))
-    return True
+    """Generate each feed that is missing under ``input_dir`` as CSV; a feed
+    with data is never touched, wherever it is stored.  What a stopped run left
+    of a feed it had not published counts as missing.  Returns True if it
+    generated any."""
+    made = False
+    for name, generate in (("customer_feed", generate_customers),
+                           ("purchase_feed", generate_transactions)):
+        folder = f"{input_dir.rstrip('/')}/{name}"
+        if not any([has_data(spark, f"{folder}.{kind}") for kind in ("csv", "parquet")]):
+            write_csv(generate(spark), f"{folder}.csv")
+            made = True
+    return made
 
 
 def run_scheduled(spark: SparkSession, input_dir: str, out: str) -> DataFrame:

@@ -8,10 +8,10 @@ Parquet tables of text columns; ``load_table`` reads either layout.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from salescope.sources.storage import exists
+
 # Columns of the raw feeds, in file order.
 PURCHASE_COLUMNS = ("transaction_id", "customer_id", "product_id", "category", "amount",
                     "timestamp")
@@ -41,13 +41,14 @@ def load_table(spark: SparkSession, root: str, name: str, fmt: str | None = None
     """Table ``name`` under folder ``root``.
 
     ``fmt`` is 'parquet' (``<root>/<name>.parquet``) or 'csv'
-    (``<root>/<name>.csv``).  When it is None the layout on disk decides,
+    (``<root>/<name>.csv``), on any storage Spark reaches.  When it is None what
+    is there decides,
     Parquet first.
     """
     root = root.rstrip("/")
     if fmt is None:
-        fmt = "csv" if (_is_local(root) and not os.path.exists(f"{root}/{name}.parquet")
-                        and os.path.exists(f"{root}/{name}.csv")) else "parquet"
+        fmt = "csv" if (not exists(spark, f"{root}/{name}.parquet")
+                        and exists(spark, f"{root}/{name}.csv")) else "parquet"
     if fmt == "csv":
         return read_csv(spark, f"{root}/{name}.csv")
     if fmt == "parquet":
@@ -70,7 +71,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
