@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from salescope.functions import is_double_text, parse_amount, parse_time, ratio, round_pct
 from salescope.operators.clean import parse_transactions
 from salescope.operators.customers import as_of_literal, attach
+from salescope.session import materialize
 
 # ---------------------------------------------------------------- step counts
 
@@ -357,12 +358,13 @@ def quarantine_reasons(raw: DataFrame, customers: DataFrame) -> DataFrame:
     first failing check: missing_id, duplicate, bad_amount,
     non_positive_amount, bad_timestamp, missing_category, unknown_customer.
 
-    Each row gets an id from its position in the scan; the kept row of
+    Each row gets an id and is stored with it, as a second read could number
+    the rows in another order; the kept row of
     each transaction id is found by one aggregation and joined back on
     (transaction_id, row id), a key with no hot values even when one
     transaction id has a huge number of copies.
     """
-    rows = raw.withColumn("_row", F.monotonically_increasing_id())
+    rows = materialize(raw.withColumn("_row", F.monotonically_increasing_id()))
     kept = (rows.groupBy("transaction_id")
                 .agg(F.min(keep_struct(rows, [F.col("_row").alias("row")])).alias("_k"))
                 .select("transaction_id", F.col("_k.row").alias("_row"),
