@@ -15,12 +15,12 @@ from salescope.functions._util import as_col
 
 # Text accepted as a double: a decimal number with optional sign, point and
 # exponent, or NaN / Infinity.  Thousands separators ('3,120.50') are rejected.
-DOUBLE_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+DOUBLE_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 
 # Text accepted as a timestamp: 'yyyy-MM-dd HH:mm:ss', or a bare date 'yyyy-MM-dd'
 # meaning midnight.  Both are UTC wall-clock times.
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Parsing appends an explicit zero offset ('Z'), so the instant is the UTC
 # reading of the text whatever the session time zone is.  The patterns above

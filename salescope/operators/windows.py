@@ -54,7 +54,7 @@ def running_total(en: DataFrame, by: str = "customer_id", order: str = "transact
 
 def running_percentile(en: DataFrame, p: float = 0.9, by: str = "customer_id",
                        order: str = "transaction_date", value: str = "amount",
-                       name: str = "percentile_90", accuracy: int = 1000,
+                       name: str = "percentile_90", accuracy: int = 2500,
                        hot_rows: int = 1_000_000, sketch_k: int = 4096) -> DataFrame:
     """Approximate running ``p`` percentile of ``value`` per ``by`` key over
     the same frame as ``running_total`` (NULL times first, equal times

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Session setting that names the root folder for written outputs.
-OUTPUT_DIR_KEY = "salescope.output.dir"
+OUTPUT_DIR_KEY = "spark.salescope.output.dir"
 
 
 def build_session(app_name: str = "salescope", master: str | None = None,
@@ -49,26 +49,21 @@ def build_session(app_name: str = "salescope", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    Falls back to the checkpoint folder set on the SparkContext, then to a
-    subfolder of the session's warehouse (``spark.sql.warehouse.dir``), the
-    other location a cluster names for shared tables.  It never picks a
-    temporary folder of its own.
+    Falls back to the checkpoint folder set on the SparkContext, and fails if
+    there is none: it never picks a folder of its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "No shared folder: set spark.checkpoint.dir (or call "
-                "SparkContext.setCheckpointDir) to a folder every executor can reach")
-        folder = warehouse.rstrip("/") + "/_salescope"
+        raise RuntimeError(
+            "No shared folder: set spark.checkpoint.dir (or call "
+            "SparkContext.setCheckpointDir) to a folder every executor can reach")
     return folder.rstrip("/")
 
 
 def output_dir(spark: SparkSession, name: str | None = None) -> str:
-    """Folder for a named output: ``salescope.output.dir`` if set, else a
+    """Folder for a named output: ``spark.salescope.output.dir`` if set, else a
     subfolder of the shared checkpoint folder."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None) or f"{shared_dir(spark)}/salescope-output"
     root = root.rstrip("/")

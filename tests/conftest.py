@@ -30,7 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
-               .config("salescope.output.dir", str(scratch / "out"))
+               .config("spark.salescope.output.dir", str(scratch / "out"))
                .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
