@@ -18,17 +18,10 @@ from salescope.streaming import purchases, runlog
 
 
 def _root(spark: SparkSession, data_dir: str) -> str:
-    """State folder for one input folder.  Local inputs also key on their
-    files' sizes and times, so replaced tables start a fresh stream instead
-    of looking already processed."""
-    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
-    for name in ("purchase_feed", "listener_events"):
-        path = _source(data_dir, name)
-        if "://" not in path and os.path.exists(path):
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
-    return output_dir(spark, f"streams/{key}")
+    """State folder for one input folder, so that files added to it later go on
+    from where the last run ended."""
+    folder = data_dir if ":" in data_dir else os.path.abspath(data_dir)
+    return output_dir(spark, f"streams/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}")
 
 
 def _source(data_dir: str, name: str) -> str:

@@ -5,17 +5,27 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _names(spark: SparkSession, path: str) -> list[str] | None:
-    """Names in a folder, the name of a file, or None if nothing is there."""
+def _open(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in its terms."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def names(spark: SparkSession, path: str) -> list[str] | None:
+    """Names in a folder, the name of a file, or None if nothing is there."""
+    files, at = _open(spark, path)
     if not files.exists(at):
         return None
     return [status.getPath().getName() for status in files.listStatus(at)]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return _names(spark, path) is not None
+    return names(spark, path) is not None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, at = _open(spark, path)
+    return files.exists(at) and files.getFileStatus(at).isFile()
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
@@ -26,10 +36,10 @@ def has_data(spark: SparkSession, path: str) -> bool:
     to a write that is still running or was stopped while it published its files:
     that raises an error, so that nobody replaces or reads it by mistake.
     """
-    names = _names(spark, path)
-    if names is None:
+    found = names(spark, path)
+    if found is None:
         return False
-    data = [name for name in names if not name.startswith(("_", "."))]
-    if data and "_temporary" in names:
+    data = [name for name in found if not name.startswith(("_", "."))]
+    if data and "_temporary" in found:
         raise RuntimeError(f"{path} holds data and an unfinished write; complete or remove it")
     return bool(data)

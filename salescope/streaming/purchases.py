@@ -9,15 +9,13 @@ resumes from the checkpoint without counting anything twice.
 
 from __future__ import annotations
 
-import os
-
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions import money, utc_date
 from salescope.operators.clean import CLEAN_TRANSACTION_COLUMNS, parse_transactions
-from salescope.streaming.tables import latest_version, read_stream, read_table, upsert
+from salescope.sources.storage import exists
+from salescope.streaming.tables import latest_version, read_stream, upsert
 
 RAW_COLUMNS = ("transaction_id", "customer_id", "product_id", "category", "amount", "timestamp")
 
@@ -51,7 +49,7 @@ def clean_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
         out = f"{table.rstrip('/')}/batch={batch_id}"
-        if read_table(spark, out) is not None and _complete(out):
+        if exists(spark, f"{out}/_SUCCESS"):
             return
         new = batch.filter(F.col("_since") == F.col("_last")).select(
             F.col("_first.f").alias("_f"), F.col("_first.r").alias("_r"))
@@ -72,12 +70,6 @@ def clean_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
     return writer.start()
 
 
-def _complete(folder: str) -> bool:
-    """True when a Parquet folder was committed (its _SUCCESS marker exists)."""
-    fs, base = pafs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
-    return fs.get_file_info(f"{base}/_SUCCESS").type != pafs.FileType.NotFound
-
-
 def cleaned_table(spark: SparkSession, table: str) -> DataFrame:
     """The cleaned purchases written by ``clean_stream``."""
     return spark.read.parquet(table).select(*CLEAN_TRANSACTION_COLUMNS)

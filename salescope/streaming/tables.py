@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Sequence
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from salescope.sources.storage import exists, is_file, names
 
-def stream_path(path: str) -> str:
+
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.  The source reads folders; a
     single file is turned into a one-character glob that matches only it."""
-    if "://" not in path and os.path.isfile(path):
+    if is_file(spark, path):
         return path[:-1] + f"[{path[-1]}]"
     return path
 
@@ -27,7 +27,7 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -41,17 +41,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _versions(root: str) -> list[int]:
-    """Version numbers present under ``root`` (local or remote storage)."""
-    fs, base = pafs.FileSystem.from_uri(root if "://" in root else os.path.abspath(root))
-    infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    names = (os.path.basename(i.path) for i in infos if i.type == pafs.FileType.Directory)
-    return sorted(int(m.group(1)) for m in (_VERSION.match(n) for n in names) if m)
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete versions under ``root``, on any storage."""
+    found = (_VERSION.match(name) for name in names(spark, root) or ())
+    return sorted(int(m.group(1)) for m in found if m and exists(spark, f"{root}/{m[0]}/_SUCCESS"))
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest version of a keyed table (below ``before`` when given)."""
-    versions = [v for v in _versions(root) if before is None or v < before]
+    versions = [v for v in _versions(spark, root) if before is None or v < before]
     return spark.read.parquet(f"{root}/version={versions[-1]}") if versions else None
 
 

@@ -94,3 +94,15 @@ def test_restart_adds_no_row_twice(spark, data_root, scratch_dir):
                           money(F.sum("amount")).alias("total_amount"),
                           F.max("transaction_date").alias("last_purchase")))
     _same(spend, expected)
+
+
+def test_spend_table_at_a_uri_grows_with_arriving_files(spark, scratch_dir):
+    """Purchases made up for the test, in two deliveries around a restart."""
+    root = f"file:{scratch_dir}"
+    schema = ("transaction_id string, customer_id string, product_id string, category string, "
+              "amount string, timestamp string")
+    for delivery, customer in enumerate(["C1", "C2"]):
+        rows = [(f"T{delivery}{i}", customer, "P", "Books", "5", "2026-01-02") for i in range(3)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/purchase_feed.parquet")
+        found = {r.customer_id: r.transactions for r in streams.stream_customer_spend(spark, root).collect()}
+    assert found == {"C1": 3, "C2": 3}
