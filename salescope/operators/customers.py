@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from salescope.functions import money, money_sum, ratio, utc_hour, utc_weekday
+from salescope.session import materialize
 
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -129,6 +130,68 @@ def monthly_new_buyers(clean: DataFrame) -> DataFrame:
                        money(F.sum("_spent")).alias("first_month_revenue")))
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Share of each first-purchase month's buyers who buy again in each later
+    month of the feed, months without any such buyer included.
+
+    One aggregation finds each customer's months, so no join is needed and a
+    customer with a huge history is combined before the shuffle.
+    """
+    number = F.col("year") * 12 + F.col("month") - 1
+    bought = clean.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
+                          & (F.col("amount") > 0)).select("customer_id", number.alias("_m"))
+    active = bought.groupBy("customer_id").agg(F.min("_m").alias("_cohort"),
+                                               F.collect_set("_m").alias("_months"))
+    # A handful of rows: one per cohort and month in which its buyers bought.
+    seen = materialize(active.select("_cohort", F.explode("_months").alias("_m"))
+                       .groupBy("_cohort", "_m").agg(F.count(F.lit(1)).alias("_n")))
+    months = seen.agg(F.collect_set("_m")).scalar()
+    sizes = seen.filter("_m = _cohort").select(
+        "_cohort", F.col("_n").alias("cohort_buyers"),
+        F.explode(months).alias("_m")).filter("_m > _cohort")
+    out = sizes.join(seen, ["_cohort", "_m"], "left")
+    returning = F.coalesce("_n", F.lit(0))
+
+    def parts(name: str) -> list:
+        return [F.floor(F.col(name) / 12).cast("int"), (F.col(name) % 12 + 1).cast("int")]
+
+    (cohort_year, cohort_month), (year, month) = parts("_cohort"), parts("_m")
+    return out.select(
+        cohort_year.alias("cohort_year"), cohort_month.alias("cohort_month"), year.alias("year"),
+        month.alias("month"), "cohort_buyers", returning.alias("returning_buyers"),
+        (returning / F.col("cohort_buyers")).alias("retention"))
+
+
+def category_basket_affinity(clean: DataFrame) -> DataFrame:
+    """Pairs of categories bought by one customer on one UTC day, with lift: how
+    many times more often they meet than if baskets were filled by chance.
+
+    A basket holds each category once before pairs are made, so its pairs are
+    bounded by the categories there are, however much the customer bought.
+    """
+    baskets = materialize(
+        clean.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
+                     & F.col("category").isNotNull() & (F.col("amount") > 0))
+        .groupBy("customer_id", "year", "month", "day")
+        .agg(F.collect_set("category").alias("_held"))
+        # Many baskets are alike; count each kind once.
+        .groupBy(F.array_sort("_held").alias("_held")).agg(F.count(F.lit(1)).alias("_n")))
+    single = baskets.select(F.explode("_held").alias("_c"), "_n").groupBy("_c").agg(
+        F.sum("_n").alias("_baskets"))
+    pairs = (baskets.select("_held", "_n", F.explode("_held").alias("category_a"))
+             .select("_n", "category_a", F.explode(F.filter(
+                 "_held", lambda c: c > F.col("category_a"))).alias("category_b"))
+             .groupBy("category_a", "category_b").agg(F.sum("_n").alias("baskets_together")))
+    for side in "ab":
+        pairs = pairs.join(single.select(F.col("_c").alias(f"category_{side}"),
+                                         F.col("_baskets").alias(f"baskets_{side}")),
+                           f"category_{side}")
+    total = baskets.agg(F.sum("_n").cast("double")).scalar()
+    return pairs.select("category_a", "category_b", "baskets_a", "baskets_b", "baskets_together",
+                        (F.col("baskets_together") * total
+                         / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"))
+
+
 def amount_outliers(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Purchases whose amount is more than ``threshold`` median absolute
     deviations from the median amount of their category.

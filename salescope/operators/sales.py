@@ -15,16 +15,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from salescope.functions import money, money_sum, ratio, utc_date
 from salescope.operators.clean import positive, require
+from salescope.operators.enrich import enrich_many
 from salescope.operators.ranking import global_ranks
 
 LEADERBOARD_KEYS = ("category", "product_id", "country")
 
 
-def not_nan(col: str = "amount") -> Column:
-    """Condition: ``col`` is not NULL and not NaN."""
-    return F.col(col).isNotNull() & ~F.isnan(F.col(col))
-
-
 def sales_stats(en: DataFrame, keys: Sequence[str] = LEADERBOARD_KEYS) -> DataFrame:
     """Per group: unique_buyers (distinct non-NULL customer_id), units_sold
     (rows), total_revenue, avg_price, min_price, max_price and price_stddev
@@ -211,3 +207,25 @@ def business_kpis(en: DataFrame) -> DataFrame:
                   F.count("amount").alias("_n_amount")))
     return out.select("date", "daily_revenue", "customer_count",
                       ratio("daily_revenue", "_n_amount").alias("avg_order_value"))
+
+
+def star_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame, nations: DataFrame,
+               regions: DataFrame, parts: DataFrame) -> DataFrame:
+    """Order lines by the buyer's region and nation and the part's brand.
+
+    Lines are joined to each table in turn; a line whose key is NULL or unknown
+    stays, with NULL attributes.  ``buyers`` counts distinct customer keys.
+    """
+    joined = enrich_many(
+        lines.select("l_orderkey", "l_partkey", "l_quantity", "l_extendedprice", "l_discount"),
+        [(orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey"), "l_orderkey", "left"),
+         (customers.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey"), "o_custkey", "left"),
+         (nations.select(F.col("n_nationkey").alias("c_nationkey"), "n_name", "n_regionkey"),
+          "c_nationkey", "left"),
+         (regions.select(F.col("r_regionkey").alias("n_regionkey"), "r_name"), "n_regionkey", "left"),
+         (parts.select(F.col("p_partkey").alias("l_partkey"), "p_brand"), "l_partkey", "left")])
+    return joined.groupBy(F.col("r_name").alias("region"), F.col("n_name").alias("nation"),
+                          F.col("p_brand").alias("brand")).agg(
+        F.count(F.lit(1)).alias("order_lines"), F.sum("l_quantity").alias("units"),
+        F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"),
+        F.count_distinct("o_custkey").alias("buyers"))

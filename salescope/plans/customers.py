@@ -60,6 +60,16 @@ def monthly_new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_new_buyers(inputs.cleaned(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new buyers who buy again in each later month."""
+    return ops.cohort_retention(inputs.cleaned(spark, data_dir))
+
+
+def category_basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories bought together by one customer on one day, with lift."""
+    return ops.category_basket_affinity(inputs.cleaned(spark, data_dir))
+
+
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases far from their category's median amount."""
     clean = inputs.cleaned(spark, data_dir).select("transaction_id", "category", "amount")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.operators import sales
 from salescope.plans import inputs
 from salescope.session import output_dir
-from salescope.sources.sinks import write_parquet
+from salescope.sources.feeds import load_table
+from salescope.sources.sinks import write_output, write_parquet
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +75,11 @@ def high_value_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue, paying customers and average order value."""
     return sales.business_kpis(inputs.enriched(spark, data_dir))
+
+
+def star_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by buyer region, buyer nation and brand, written as one Parquet file."""
+    tables = [load_table(spark, data_dir, name)
+              for name in ("lineitem", "orders", "customer", "nation", "region", "part")]
+    path = write_output(sales.star_sales(*tables), output_dir(spark), "star_sales_report")
+    return spark.read.parquet(path)
