@@ -1,8 +1,7 @@
 """Session helpers: building a session for command-line runs and finding
 the shared folders that jobs write to.
 
-Library operators never change session settings; they take the session the
-caller supplies.  Jobs that write outputs resolve their folder from the
+Operators take the session the caller supplies.  Jobs that write outputs resolve their folder from the
 session, so one setting points a whole deployment at shared storage.
 """
 
