@@ -7,8 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from salescope.functions import money, money_sum, ratio, utc_hour, utc_weekday
+from salescope.operators.enrich import bounded_broadcast
 from salescope.session import materialize
 
+# Categories that are broadcast at most.
+MAX_CATEGORIES = 100_000
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -80,12 +83,21 @@ def customer_rfm(clean: DataFrame, customers: DataFrame,
                        F.coalesce("known_customer", F.lit(False)).alias("known_customer")))
 
 
-def top_customers_per_country(en: DataFrame, n: int = 10) -> DataFrame:
+def top_customers_per_country(clean: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` highest-spending customers of each country (NULL country is
-    its own), by revenue, then customer_id."""
-    spend = (en.filter(F.col("customer_id").isNotNull() & _valid_amount())
-               .groupBy("country", "customer_id")
-               .agg(F.count(F.lit(1)).alias("transactions"), money_sum().alias("revenue")))
+    its own), by revenue, then customer_id.
+
+    Purchases are summed by customer before they meet the customer rows, so a
+    customer with a huge history is one row in the join.  A customer with several
+    rows in one country has each purchase counted as often, as in the enriched view.
+    """
+    own = (clean.filter(F.col("customer_id").isNotNull() & _valid_amount()).groupBy("customer_id")
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum")))
+    places = customers.groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = F.coalesce("_rows", F.lit(1))
+    spend = own.join(places, "customer_id", "left").select(
+        "country", "customer_id", (F.col("_n") * rows).alias("transactions"),
+        money(F.col("_sum") * rows).alias("revenue"))
     w = Window.partitionBy("country").orderBy(F.col("revenue").desc(), F.col("customer_id").asc())
     return (spend.withColumn("country_rank", F.row_number().over(w))
                  .filter(F.col("country_rank") <= n)
@@ -196,17 +208,23 @@ def amount_outliers(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Purchases whose amount is more than ``threshold`` median absolute
     deviations from the median amount of their category.
 
-    Medians are exact (``median`` keeps one count per distinct amount, so its
-    state is bounded by the distinct amounts, not the rows).
+    Medians are exact: equal amounts of a category are counted first, and the
+    medians weigh each amount by its count.  The purchases themselves are not
+    shuffled by category, of which there are few, unless there are too many
+    categories to broadcast.
     """
     rows = clean.filter(F.col("category").isNotNull() & _valid_amount()) \
                 .select("transaction_id", "category", "amount")
-    med = rows.groupBy("category").agg(F.median("amount").alias("median_amount"))
-    dev = rows.join(med, "category").withColumn(
-        "_dev", F.abs(F.col("amount") - F.col("median_amount")))
-    mad = dev.groupBy("category").agg(F.median("_dev").alias("mad"))
-    out = dev.join(mad, "category").filter((F.col("mad") > 0)
-                                           & (F.col("_dev") > threshold * F.col("mad")))
+    counts = materialize(rows.groupBy("category", "amount").agg(F.count(F.lit(1)).alias("_n")))
+    med = counts.groupBy("category").agg(
+        F.percentile("amount", 0.5, F.col("_n")).alias("median_amount"))
+    distance = F.abs(F.col("amount") - F.col("median_amount"))
+    mad = counts.join(med, "category").groupBy("category").agg(
+        F.first("median_amount").alias("median_amount"),
+        F.percentile(distance, 0.5, F.col("_n")).alias("mad"))
+    usual = bounded_broadcast(materialize(mad.filter("mad > 0")), MAX_CATEGORIES)
+    out = rows.join(usual, "category").withColumn("_dev", distance).filter(
+        F.col("_dev") > threshold * F.col("mad"))
     return out.select("transaction_id", "category", "amount", "median_amount", "mad",
                       (F.col("_dev") / F.col("mad")).alias("robust_score"))
 

@@ -126,6 +126,24 @@ def by_customer(en: DataFrame) -> DataFrame:
                       "min_amount", "max_amount")
 
 
+def customer_totals(clean: DataFrame, customers: DataFrame) -> DataFrame:
+    """``by_customer`` over the enriched view, without building that view.
+
+    Purchases are combined by customer first; a customer id with several rows in
+    ``customers`` repeats each purchase, so its counts and sums are multiplied.
+    """
+    totals = clean.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_sum"),
+        F.count("amount").alias("_amounts"), F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"))
+    copies = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = F.coalesce("_rows", F.lit(1))
+    total = money(F.col("_sum") * rows)
+    return totals.join(copies, "customer_id", "left").select(
+        "customer_id", (F.col("_n") * rows).alias("transactions"), total.alias("total_amount"),
+        ratio(total, F.col("_amounts") * rows).alias("avg_amount"), "min_amount", "max_amount")
+
+
 def by_category(en: DataFrame) -> DataFrame:
     """Per category (exact text): transactions, revenue, avg_amount, unique_customers."""
     return amount_report(en, ["category"])

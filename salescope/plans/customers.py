@@ -42,7 +42,8 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-spending customers of each country."""
-    return ops.top_customers_per_country(inputs.enriched(spark, data_dir))
+    return ops.top_customers_per_country(inputs.cleaned(spark, data_dir),
+                                         inputs.customers(spark, data_dir))
 
 
 def category_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

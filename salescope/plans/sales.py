@@ -49,7 +49,14 @@ def _report(name: str, build):
     return job
 
 
-customer_aggregations = _report("customer_aggregations", sales.by_customer)
+def customer_aggregations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and amounts of each customer, as in the enriched view.
+    Written as the 'customer_aggregations' output."""
+    totals = sales.customer_totals(inputs.cleaned(spark, data_dir),
+                                   inputs.customers(spark, data_dir))
+    return spark.read.parquet(write_parquet(totals, output_dir(spark, "customer_aggregations")))
+
+
 category_aggregations = _report("category_aggregations", sales.by_category)
 country_aggregations = _report("country_aggregations", sales.by_country)
 segment_aggregations = _report("segment_aggregations", sales.by_segment)
