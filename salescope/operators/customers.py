@@ -229,6 +229,44 @@ def amount_outliers(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
                       (F.col("_dev") / F.col("mad")).alias("robust_score"))
 
 
+def revenue_bridge(clean: DataFrame) -> DataFrame:
+    """Per month with revenue: the month before's revenue, and what new,
+    returning, growing, shrinking and lost customers changed about it.
+
+    Counts dated purchases of known customers with a finite amount above zero.
+    Purchases are first summed per customer and month, so each customer's
+    history is at most one row a month.
+    """
+    month = F.col("year") * 12 + F.col("month") - 1
+    spent = (clean.where((F.col("amount") > 0) & (F.col("amount") < float("inf"))
+                         & F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+                  .groupBy("customer_id", month.alias("m")).agg(F.sum("amount").alias("s")))
+    history = Window.partitionBy("customer_id").orderBy("m")
+    spent = spent.withColumns({"last_m": F.lag("m").over(history), "p": F.lag("s").over(history),
+                               "next_m": F.lead("m").over(history)})
+    s, p = F.col("s"), F.col("p")
+    stayed = F.coalesce(F.col("last_m") == F.col("m") - 1, F.lit(False))
+    left = ~F.coalesce(F.col("next_m") == F.col("m") + 1, F.lit(False))
+
+    def total(amount: Column, when: Column) -> Column:
+        return F.sum(F.when(when, amount).otherwise(0.0))
+
+    now = spent.groupBy("m").agg(
+        total(s, F.col("last_m").isNull()).alias("new_revenue"),
+        total(s, F.col("last_m").isNotNull() & ~stayed).alias("returning_revenue"),
+        total(s - p, stayed & (s > p)).alias("growth"),
+        total(s - p, stayed & (s < p)).alias("decline"),
+        total(-s, left).alias("_leaving"), F.sum("s").alias("revenue"))
+    # What a month's leavers spent, and its revenue, belong to the next month's row.
+    after = now.select((F.col("m") + 1).alias("m"), F.col("revenue").alias("previous_revenue"),
+                       F.col("_leaving").alias("lost_revenue"))
+    measures = ("previous_revenue", "new_revenue", "returning_revenue", "growth", "decline",
+                "lost_revenue", "revenue")
+    return now.join(after, "m", "left").select(
+        F.floor(F.col("m") / 12).cast("int").alias("year"), (F.col("m") % 12 + 1).alias("month"),
+        *[money(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in measures])
+
+
 def largest_transactions(clean: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` purchases with the highest amounts (NaN and NULL left out),
     ties broken by transaction_id with NULLs last."""

@@ -66,6 +66,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cohort_retention(inputs.cleaned(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split by how customers moved."""
+    return ops.revenue_bridge(inputs.cleaned(spark, data_dir))
+
+
 def category_basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories bought together by one customer on one day, with lift."""
     return ops.category_basket_affinity(inputs.cleaned(spark, data_dir))

@@ -39,6 +39,11 @@ def listener_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load_table(spark, data_dir, "listener_events"))
 
 
+def executor_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat event-log lines of runs whose executors come and go."""
+    return spread(load_table(spark, data_dir, "executor_events"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "quality_rules")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescope.operators import runhealth
 from salescope.operators import runlog as r
 from salescope.plans import inputs
 from salescope.session import materialize
@@ -87,6 +88,21 @@ def executor_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.executor_load(_tasks(spark, data_dir))
 
 
+def executor_loss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks and stage reruns that lost executors caused in each run."""
+    return runhealth.executor_loss_impact(inputs.executor_events(spark, data_dir))
+
+
+def run_parallelism(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and mean tasks at once and the idle time of each run."""
+    return runhealth.run_parallelism(_tasks(spark, data_dir))
+
+
+def slow_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed and failures of each machine against its peers on the same work."""
+    return runhealth.slow_hosts(_tasks(spark, data_dir))
+
+
 def cpu_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU time over run time of every stage attempt."""
     return r.cpu_efficiency(_stages(spark, data_dir))
