@@ -43,3 +43,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     if data and "_temporary" in found:
         raise RuntimeError(f"{path} holds data and an unfinished write; complete or remove it")
     return bool(data)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; it is an error if ``target`` exists."""
+    files, at = _open(spark, source)
+    to = spark._jvm.org.apache.hadoop.fs.Path(target)
+    files.mkdirs(to.getParent())
+    if files.exists(to) or not files.rename(at, to):
+        raise RuntimeError(f"could not move {source} to {target}")
