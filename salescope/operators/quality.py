@@ -2,15 +2,17 @@
 
 Every check is a Spark aggregation: counts are computed where the data
 lies and only the one-row or few-row results are combined.  Specs and rules
-come from tables (``field_specs``, ``quality_rules``) and are applied by
-joins, except rule predicates, which are SQL text that Spark must compile.
+come from tables (``field_specs``, ``quality_rules``) with a row for each
+declared field or rule; they are read first and become conditional counts, so
+each table is scanned once and for the named columns only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, functions as F
 from pyspark.errors import AnalysisException
 
 from salescope.functions import is_double_text, parse_amount, parse_time, ratio, round_pct
@@ -18,6 +20,9 @@ from salescope.operators.clean import parse_transactions
 from salescope.operators.customers import as_of_literal, attach
 from salescope.session import materialize
 
+# Declared fields or rules that are read into the session at most.
+MAX_SPECS = 10_000
+
 # ---------------------------------------------------------------- step counts
 
 
@@ -79,39 +84,54 @@ def duplicate_profile(df: DataFrame, table_name: str, keys: Sequence[str] | None
     ).withColumn("surplus_pct", round_pct("surplus_rows", "rows"))
 
 
-def _long_values(df: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, field, value) for every column of ``df``, as text."""
-    return df.select(F.lit(table_name).alias("table_name"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
-        for c in df.columns])).alias("_v")).select("table_name", "_v.field", "_v.value")
+def _declared(specs: DataFrame) -> list[Row]:
+    """Spec rows in the session: they name the columns to read, so they must be
+    known before a scan is planned."""
+    rows = specs.distinct().limit(MAX_SPECS + 1).collect()
+    if len(rows) > MAX_SPECS:
+        raise ValueError(f"more than {MAX_SPECS} declared fields")
+    return rows
 
 
-def type_mismatches(tables: dict[str, DataFrame], specs: DataFrame) -> DataFrame:
-    """Per spec row with a non-text declared type: non-NULL values checked
-    and those that do not parse as the type ('double' or 'timestamp').
+def _count_fields(tables: dict[str, DataFrame], declared: list[Row], specs: DataFrame,
+                  checks: Callable[[Row], tuple[Column, Column]], bad_name: str) -> DataFrame:
+    """``specs`` with two counts for each row: values checked, and bad ones.
 
-    The tables are unpivoted to (table, field, value) and joined to the
-    spec rows, which are few (one per declared column), so the join is a
-    broadcast and the aggregation combines map-side.
+    ``checks`` gives both conditions for a spec row.  Every table is scanned once,
+    for its declared columns only.  A field that its table lacks counts 0.
     """
+    found = specs.sparkSession.createDataFrame(
+        [], f"table_name string, field string, checked bigint, {bad_name} bigint")
+    for name, df in tables.items():
+        fields = [r for r in declared if r.table_name == name and r.field in df.columns]
+        if not fields:
+            continue
+        counts = []
+        for i, row in enumerate(fields):
+            checked, bad = checks(row)
+            counts += [F.count_if(checked).alias(f"_n{i}"), F.count_if(checked & bad).alias(f"_b{i}")]
+        found = found.unionByName(df.groupBy().agg(*counts).select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(r.field).alias("field"),
+                     F.col(f"_n{i}").alias("checked"), F.col(f"_b{i}").alias(bad_name))
+            for i, r in enumerate(fields)]))))
+    return (specs.join(found, ["table_name", "field"], "left")
+                 .select(*specs.columns, F.coalesce("checked", F.lit(0)).alias("checked"),
+                         F.coalesce(bad_name, F.lit(0)).alias(bad_name)))
+
+
+def type_mismatches(tables: dict[str, DataFrame], specs: DataFrame) -> DataFrame:
+    """Per spec row with a non-text declared type: non-NULL values checked
+    and those that do not parse as the type ('double' or 'timestamp')."""
     typed = specs.filter(F.col("declared_type") != "string") \
                  .select("table_name", "field", "declared_type")
-    longs = None
-    for name, df in tables.items():
-        part = _long_values(df, name)
-        longs = part if longs is None else longs.unionByName(part)
-    joined = longs.join(F.broadcast(typed), ["table_name", "field"])
-    bad = (F.when(F.col("declared_type") == "double", ~is_double_text("value"))
-            .when(F.col("declared_type") == "timestamp", parse_time("value").isNull()))
-    out = (joined.filter(F.col("value").isNotNull())
-                 .groupBy("table_name", "field", "declared_type")
-                 .agg(F.count(F.lit(1)).alias("checked"), F.count_if(bad).alias("mismatches")))
-    # Declared fields whose column holds no value still get a row.
-    return (typed.join(out, ["table_name", "field", "declared_type"], "left")
-                 .select("table_name", "field", "declared_type",
-                         F.coalesce("checked", F.lit(0)).alias("checked"),
-                         F.coalesce("mismatches", F.lit(0)).alias("mismatches"))
-                 .withColumn("mismatch_pct", round_pct("mismatches", "checked")))
+
+    def checks(row: Row) -> tuple[Column, Column]:
+        value = F.col(row.field).cast("string")
+        parses = {"double": is_double_text(value), "timestamp": parse_time(value).isNotNull()}
+        return value.isNotNull(), ~parses.get(row.declared_type, F.lit(True))
+
+    return _count_fields(tables, _declared(typed), typed, checks, "mismatches") \
+        .withColumn("mismatch_pct", round_pct("mismatches", "checked"))
 
 
 def out_of_range(tables: dict[str, DataFrame], specs: DataFrame) -> DataFrame:
@@ -119,22 +139,18 @@ def out_of_range(tables: dict[str, DataFrame], specs: DataFrame) -> DataFrame:
     min_value or above max_value (inclusive bounds; NaN is out of range)."""
     bounded = specs.filter(F.col("min_value").isNotNull() | F.col("max_value").isNotNull()) \
                    .select("table_name", "field", "min_value", "max_value")
-    longs = None
-    for name, df in tables.items():
-        part = _long_values(df, name)
-        longs = part if longs is None else longs.unionByName(part)
-    v = parse_amount("value")
-    joined = longs.join(F.broadcast(bounded), ["table_name", "field"]).withColumn("_x", v)
-    outside = (F.isnan("_x") | (F.col("min_value").isNotNull() & (F.col("_x") < F.col("min_value")))
-               | (F.col("max_value").isNotNull() & (F.col("_x") > F.col("max_value"))))
-    out = (joined.filter(F.col("_x").isNotNull())
-                 .groupBy("table_name", "field")
-                 .agg(F.count(F.lit(1)).alias("checked"), F.count_if(outside).alias("out_of_range")))
-    return (bounded.join(out, ["table_name", "field"], "left")
-                   .select("table_name", "field", "min_value", "max_value",
-                           F.coalesce("checked", F.lit(0)).alias("checked"),
-                           F.coalesce("out_of_range", F.lit(0)).alias("out_of_range"))
-                   .withColumn("out_pct", round_pct("out_of_range", "checked")))
+
+    def checks(row: Row) -> tuple[Column, Column]:
+        x = parse_amount(F.col(row.field).cast("string"))
+        outside = F.isnan(x)
+        if row.min_value is not None:
+            outside = outside | (x < row.min_value)
+        if row.max_value is not None:
+            outside = outside | (x > row.max_value)
+        return x.isNotNull(), outside
+
+    return _count_fields(tables, _declared(bounded), bounded, checks, "out_of_range") \
+        .withColumn("out_pct", round_pct("out_of_range", "checked"))
 
 
 # ------------------------------------------------------------- kept-row logic
@@ -198,6 +214,17 @@ def quality_score(raw: DataFrame, specs: DataFrame, table_name: str = "purchase_
 # ---------------------------------------------------------------------- rules
 
 
+@contextmanager
+def _bad_casts_give_null(spark: SparkSession) -> Iterator[None]:
+    """Expressions built inside give NULL where a cast or a division fails."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def check_rules(tables: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
     """Pass rate of each rule's SQL predicate over its table, with an alert
     when the rate is below the rule's threshold.
@@ -224,7 +251,8 @@ def check_rules(tables: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
             ids.append(r.rule_id)
         if not ids:
             continue
-        agg = df.groupBy().agg(*counts)
+        with _bad_casts_give_null(df.sparkSession):
+            agg = df.groupBy().agg(*counts)
         part = agg.select("rows", F.explode(F.array(*[
             F.struct(F.lit(i).alias("rule_id"), F.col(f"_r{i}").alias("passed")) for i in ids
         ])).alias("_p")).select("_p.rule_id", "rows", "_p.passed")

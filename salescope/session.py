@@ -30,6 +30,9 @@ def build_session(app_name: str = "salescope", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streams keep a row per purchase id and customer: on disk, not in memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Remove checkpoint files once the checkpointed DataFrames are gone.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

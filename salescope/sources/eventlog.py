@@ -8,10 +8,9 @@ run-analytics operators take: log_path, line_no, event, event_time_ms,
 app_name, app_id, stage_id, stage_attempt, stage_info, task_info,
 task_end_reason and task_metrics.
 
-Lines are read in parallel as text and parsed with ``from_json``.  The line
-number is recovered without reading a file in one task: within a file,
-lines are ordered by the start of their split and by their position inside
-it (``monotonically_increasing_id`` grows along each partition).
+Lines are read in parallel as text and parsed with ``from_json``; a large log
+is read in several splits, and its lines are numbered without bringing them
+together.
 """
 
 from __future__ import annotations
@@ -66,8 +65,15 @@ def read_event_logs(spark: SparkSession, path: str) -> DataFrame:
                  .select("value", F.col("_metadata.file_path").alias("log_path"),
                          F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_pos")))
-    in_file = Window.partitionBy("log_path").orderBy("_block", "_pos")
-    lines = text.withColumn("line_no", F.row_number().over(in_file).cast("long"))
+    # A split's lines have consecutive positions, so a line's number is its place in
+    # the split plus the lines of the splits before: only one row a split is windowed.
+    before = Window.partitionBy("log_path").orderBy("_block") \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    splits = (text.groupBy("log_path", "_block")
+                  .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+                  .withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))))
+    lines = text.join(splits, ["log_path", "_block"]).withColumn(
+        "line_no", F.col("_pos") - F.col("_first") + F.col("_before") + 1)
     j = F.from_json("value", EVENT_JSON)
     parsed = lines.select("log_path", "line_no", j.alias("e"))
     e = F.col("e")

@@ -158,3 +158,19 @@ def test_event_log_round_trip(spark, scratch_dir):
     assert s.app_name == "logged-run" and s.completed and s.tasks > 0
     assert s.tasks == tasks.count() and s.success_rate == 100.0
     assert lines.agg(F.max("line_no")).collect()[0][0] == lines.count()
+
+
+def test_lines_of_a_log_read_in_splits_are_numbered_in_order(spark, tmp_path):
+    # a made-up log whose stage ids are its line numbers
+    for name in ("app-1", "app-2.inprogress"):
+        (tmp_path / name).write_text("".join(
+            f'{{"Event":"SparkListenerStageExecutorMetrics","Stage ID":{i}}}\n'
+            for i in range(1, 501)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        lines = read_event_logs(spark, str(tmp_path))
+        assert lines.select("log_path").rdd.getNumPartitions() > 2
+        assert lines.where("line_no = stage_id").count() == lines.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -37,6 +37,23 @@ def test_rule_that_does_not_compile(spark):
     assert got[2].passed is None and got[2].alert is None
 
 
+def test_rows_whose_cast_fails_do_not_pass(spark):
+    # made-up rows and rule for the test
+    df = spark.createDataFrame([("5",), ("-5",), ("five",), (None,)], "a string")
+    rules = spark.createDataFrame([(1, "t", "a", "cast(a as int) > 0", 0.9)],
+                                  "rule_id int, table_name string, field string, rule string, "
+                                  "alert_threshold double")
+    got = q.check_rules({"t": df}, rules).collect()
+    assert [(r.rows, r.passed) for r in got] == [(4, 1)]
+
+
+def test_checks_read_declared_columns_only(spark, sf01):
+    for job, columns in ((jobs.type_validation, "amount:string,timestamp:string"),
+                         (jobs.range_validation, "amount:string")):
+        plan = job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+        assert f"ReadSchema: struct<{columns}>" in plan
+
+
 def test_quality_alerts_are_the_union(spark, sf01):
     alerts = jobs.quality_alerts(spark, sf01).collect()
     steps = jobs.step_counts(spark, sf01).filter("loss_pct > 5").count()
