@@ -2,128 +2,186 @@
 
 A plain window partitioned by customer would put all of a hot customer's
 purchases (a wholesale account can hold a tenth of all rows) into one task.
-``running_total`` therefore splits each customer's history into UTC days:
-it sums each (customer, day), takes running totals over those few day rows,
-and adds the running total within the day.  Each window partition is then
-one customer-day, and the per-customer window runs over day totals only.
+Here the rows are cut into slices of about equal size, in order of customer and
+time.  A long history spans several slices and a slice holds many short ones.
+Each slice is worked on alone; only the customer that goes on from the slice
+before needs something carried over: a sum, or a summary of the values so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from heapq import heapify, heappop, heappush
+from math import ceil
 
-from salescope.functions import money, utc_date
-from salescope.operators.enrich import bounded_broadcast
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import StructType
 
+from salescope.functions import money
+from salescope.session import materialize
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "left").select(left["*"], *[right[c] for c in right.columns
-                                                               if c not in keys])
+_SLICE = "_slice"
+# Values kept of each slice of a history: ranks are off by 1 in this many at most.
+SUMMARY = 2000
+
+
+def _sliced(rows: DataFrame, by: str, order: str, slices: int | None) -> DataFrame:
+    """``rows`` with the number of their slice in the order of ``by`` and
+    ``order``, NULLs first.  Rows equal in both share a slice.  Stored, because
+    Spark samples the borders anew whenever the exchange runs."""
+    keys = [F.col(by).asc_nulls_first(), F.col(order).asc_nulls_first()]
+    ranged = rows.repartitionByRange(slices, *keys) if slices else rows.repartitionByRange(*keys)
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
 def running_total(en: DataFrame, by: str = "customer_id", order: str = "transaction_date",
-                  value: str = "amount", name: str = "running_total") -> DataFrame:
+                  value: str = "amount", name: str = "running_total",
+                  slices: int | None = None) -> DataFrame:
     """Adds ``name``: the sum of non-NULL ``value`` over the rows of the same
     ``by`` key (NULL is one key) whose ``order`` is at or before this row's,
     rounded to cents.  Rows with equal times share one total; NULL times
     come first, so their total covers the key's NULL-time rows only.
-    NULL when no value is counted."""
-    bucket = "_bucket"
-    rows = en.withColumn(bucket, utc_date(order))
-    per_day = (rows.groupBy(by, bucket)
-                   .agg(F.sum(value).alias("_day_sum"), F.count(value).alias("_day_n")))
-    earlier = Window.partitionBy(by).orderBy(F.col(bucket).asc_nulls_first()) \
-                    .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(by, bucket, F.sum("_day_sum").over(earlier).alias("_before"),
-                             F.sum("_day_n").over(earlier).alias("_before_n"))
-    within = Window.partitionBy(by, bucket).orderBy(F.col(order).asc_nulls_first()) \
+    NULL when no value is counted.  Spark chooses the number of ``slices``
+    unless it is given."""
+    rows = _sliced(en, by, order, slices)
+    earlier = Window.partitionBy("_key").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(F.col(by).alias("_key"), F.col(_SLICE).alias("_into"))
+                   .agg(F.sum(value).alias("_sum"))
+                   .withColumn("_before", F.sum("_sum").over(earlier))
+                   .where("_before is not null").select("_key", "_into", "_before"))
+    within = Window.partitionBy(_SLICE, by).orderBy(F.col(order).asc_nulls_first()) \
                    .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumns({"_within": F.sum(value).over(within),
-                             "_within_n": F.count(value).over(within)})
-    joined = _null_safe_join(rows, offsets, [by, bucket])
-    counted = F.coalesce(F.col("_before_n"), F.lit(0)) + F.col("_within_n")
-    total = F.when(counted > 0, money(F.coalesce(F.col("_before"), F.lit(0.0))
-                                      + F.coalesce(F.col("_within"), F.lit(0.0))))
-    return joined.withColumn(name, total).drop(bucket, "_within", "_within_n", "_before",
-                                                "_before_n")
+    rows = rows.withColumn("_within", F.sum(value).over(within))
+    # At most one key goes on into each slice, so this side has no more rows than slices.
+    joined = rows.join(F.broadcast(carried), (F.col(_SLICE) == F.col("_into"))
+                       & F.col(by).eqNullSafe(F.col("_key")), "left")
+    total = F.when(F.col("_before").isNull(), F.col("_within")).otherwise(
+        F.col("_before") + F.coalesce("_within", F.lit(0.0)))
+    return joined.select(*en.columns, money(total).alias(name))
+
+
+def _running_ranks(codes: list[int], weights: np.ndarray, p: float) -> list[int]:
+    """After each of ``codes``, the code of rank ceil(p * n) among all n so far;
+    ``weights`` says how often each code occurred before.
+
+    Codes up to the answer are in one heap and the others in a second, each once
+    with its count, so a step moves few codes."""
+    count = weights.tolist()
+    high = np.flatnonzero(weights).tolist()
+    heapify(high)
+    low: list[int] = []  # negated, so that the greatest comes first
+    n, below, answers = int(weights.sum()), 0, []  # below: values in ``low``
+    for code in codes:
+        n += 1
+        count[code] += 1
+        if low and code <= -low[0]:
+            below += 1
+            if count[code] == 1:
+                heappush(low, -code)
+        elif count[code] == 1:
+            heappush(high, code)
+        rank = ceil(round(p * n, 6))
+        while below < rank:
+            moved = heappop(high)
+            heappush(low, -moved)
+            below += count[moved]
+        while below - count[-low[0]] >= rank:
+            moved = -heappop(low)
+            heappush(high, moved)
+            below -= count[moved]
+        answers.append(-low[0])
+    return answers
+
+
+def _changes(column: pa.ChunkedArray) -> np.ndarray:
+    """Whether each value differs from the one before; NULL equals NULL."""
+    codes = pc.dictionary_encode(column.combine_chunks(), null_encoding="encode")
+    codes = codes.indices.to_numpy(zero_copy_only=False)
+    return np.concatenate([[True], codes[1:] != codes[:-1]])
+
+
+def _percentiles(p: float, by: str, order: str, value: str, name: str):
+    """Running percentiles of the rows of one slice, given what is carried in."""
+    def run(rows: pa.Table, carried: pa.Table) -> pa.Table:
+        if not len(rows):
+            return rows.drop_columns([_SLICE]).append_column(name, pa.array([], pa.float64()))
+        rows = rows.take(pc.sort_indices(rows, [(by, "ascending"), (order, "ascending")],
+                                         null_placement="at_start"))
+        known = rows[value].is_valid().to_numpy()
+        values = rows[value].to_numpy()
+        new_key = _changes(rows[by])
+        starts = np.flatnonzero(new_key)
+        # Rows of one key and time share the result of the last of them.
+        firsts = np.flatnonzero(new_key | _changes(rows[order]))
+        peers = np.append(firsts[1:], len(rows)) - 1
+        result, some = np.zeros(len(rows)), np.zeros(len(rows), bool)
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(rows)]):
+            before, weights = np.zeros(0), np.zeros(0, np.int64)
+            if start == 0 and len(carried):  # the first key is the one that goes on
+                before, weights = carried["point"].to_numpy(), carried["weight"].to_numpy()
+            here = known[start:end]
+            # np.unique sorts NaN last and counts all NaN as one value.
+            distinct, codes = np.unique(np.concatenate([before, values[start:end][here]]),
+                                        return_inverse=True)
+            seen = np.zeros(len(distinct), np.int64)
+            np.add.at(seen, codes[:len(before)], weights)
+            so_far = np.cumsum(here)
+            answers = _running_ranks(codes[len(before):].tolist(), seen, p)
+            if len(before):  # rows before the first value here have the carried result
+                ranks = np.searchsorted(np.cumsum(seen), ceil(round(p * int(seen.sum()), 6)))
+                answers, so_far = [int(ranks), *answers], so_far + 1
+            if answers:
+                result[start:end] = distinct[np.array(answers)[np.maximum(so_far - 1, 0)]]
+                some[start:end] = so_far > 0
+        last = np.repeat(peers, np.diff(np.append(firsts, len(rows))))
+        return rows.drop_columns([_SLICE]).append_column(
+            name, pa.array(result[last], pa.float64(), mask=~some[last], from_pandas=False))
+    return run
+
+
+def _summary(value: str):
+    """At most SUMMARY of a group's values, evenly spaced by rank, each standing
+    for the values from the one before it up to itself."""
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        values = np.sort(rows[value].to_numpy())
+        n = len(values)
+        ranks = np.unique(-(-np.arange(1, SUMMARY + 1) * n // SUMMARY))
+        return pa.table({"_key": pa.array([key[0].as_py()] * len(ranks), rows["_key"].type),
+                         _SLICE: pa.array([key[1].as_py()] * len(ranks), pa.int32()),
+                         "point": values[ranks - 1], "weight": np.diff(ranks, prepend=0)})
+    return run
 
 
 def running_percentile(en: DataFrame, p: float = 0.9, by: str = "customer_id",
                        order: str = "transaction_date", value: str = "amount",
-                       name: str = "percentile_90", accuracy: int = 2500,
-                       hot_rows: int = 1_000_000, sketch_k: int = 4096) -> DataFrame:
-    """Approximate running ``p`` percentile of ``value`` per ``by`` key over
-    the same frame as ``running_total`` (NULL times first, equal times
-    sharing one set; NaN counts as the largest value).
-
-    Keys with fewer than ``hot_rows`` rows use a window ``percentile_approx``:
-    the rank of the result is within ceil(n / ``accuracy``) of ceil(p * n)
-    for a set of n values, and the summary, so the cost per row, stays
-    bounded by ``accuracy`` however long the history.
-
-    Keys with ``hot_rows`` rows or more (a wholesale account) would make one
-    task walk their whole history, so their rows are split by UTC hour
-    instead: a KLL sketch of each earlier hour is merged into a prefix
-    sketch, which each row merges with the running sketch of its own hour.
-    KLL sketches of ``sketch_k`` items are exact up to ``sketch_k`` values
-    and keep the normalised rank error near 1.65 / ``sketch_k`` beyond.
-    """
-    counts = en.select(by).groupBy(by).agg(F.count(F.lit(1)).alias("_key_rows"))
-    # At most rows / hot_rows keys qualify; broadcast them once that count is checked.
-    hot_keys = bounded_broadcast(counts.filter(F.col("_key_rows") >= hot_rows).select(
-        F.col(by).alias("_hot_key"), F.lit(True).alias("_hot")))
-    marked = en.join(hot_keys, en[by].eqNullSafe(hot_keys["_hot_key"]), "left").drop("_hot_key")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    cold = marked.filter(~is_hot).drop("_hot")
-    hot = marked.filter(is_hot).drop("_hot")
-    w = Window.partitionBy(by).orderBy(F.col(order).asc_nulls_first()) \
-              .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cold = cold.withColumn(name, F.percentile_approx(value, p, accuracy).over(w))
-    return cold.unionByName(_chunked_percentile(hot, p, by, order, value, name, sketch_k))
-
-
-def _chunked_percentile(rows: DataFrame, p: float, by: str, order: str, value: str,
-                        name: str, k: int) -> DataFrame:
-    """Running percentile of hot keys from hourly KLL sketches.
-
-    NaN enters the sketches as +Infinity, the top of the order, so the
-    inclusive quantile at the constant rank ``p`` is the item of rank
-    ceil(p * n); a +Infinity answer is told apart from NaN by counts.
+                       name: str = "percentile_90", slices: int | None = None) -> DataFrame:
+    """Adds ``name``: the running ``p`` percentile of the double ``value`` per
+    ``by`` key, over the same frame as ``running_total`` (NaN counts as the
+    largest value): the value of rank ceil(p * n) among n.
+
+    It is exact for histories within one slice and for sets of up to 2,000 values.
+    Of longer ones, earlier slices are known by 2,000 values each, which puts the
+    rank off by n / 2,000 at most.  Spark chooses the number of ``slices`` unless
+    it is given.
     """
-    chunk = "_chunk"
-    inf = float("inf")
-    sketched = F.when(F.isnan(value), F.lit(inf)).otherwise(F.col(value))
-    is_nan = F.isnan(value)
-    rows = rows.withColumn(chunk, F.floor(F.unix_seconds(order) / 3600))
-    within = Window.partitionBy(by, chunk).orderBy(F.col(order).asc_nulls_first()) \
-                   .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumns({
-        "_w_sk": F.kll_sketch_agg_double(sketched, F.lit(k)).over(within),
-        "_w_n": F.count(value).over(within),
-        "_w_nan": F.count_if(is_nan).over(within)})
-    chunks = rows.groupBy(by, chunk).agg(
-        F.kll_sketch_agg_double(sketched, F.lit(k)).alias("_sk"),
-        F.count(value).alias("_n"), F.count_if(is_nan).alias("_nan"))
-    before = Window.partitionBy(by).orderBy(F.col(chunk).asc_nulls_first()) \
-                   .rowsBetween(Window.unboundedPreceding, -1)
-    prior = chunks.select(
-        F.col(by).alias("_p_key"), F.col(chunk).alias("_p_chunk"),
-        F.kll_merge_agg_double("_sk", F.lit(k)).over(before).alias("_p_sk"),
-        F.sum("_n").over(before).alias("_p_n"), F.sum("_nan").over(before).alias("_p_nan"))
-    joined = rows.join(prior, rows[by].eqNullSafe(prior["_p_key"])
-                       & rows[chunk].eqNullSafe(prior["_p_chunk"]), "left")
-    n_all = F.coalesce("_p_n", F.lit(0)) + F.col("_w_n")
-    n_nan = F.coalesce("_p_nan", F.lit(0)) + F.col("_w_nan")
-    merged = F.when(F.col("_p_sk").isNull(), F.col("_w_sk")) \
-              .otherwise(F.kll_sketch_merge_double("_p_sk", "_w_sk"))
-    q = F.kll_sketch_get_quantile_double(merged, F.lit(p))
-    top = F.ceil(F.lit(p) * n_all) > n_all - n_nan
-    result = (F.when(n_all == 0, F.lit(None).cast("double"))
-               .when((q == inf) & top, F.lit(float("nan")))
-               .otherwise(q))
-    return joined.withColumn(name, result).drop(
-        chunk, "_w_sk", "_w_n", "_w_nan", "_p_key", "_p_chunk", "_p_sk", "_p_n", "_p_nan")
+    rows = _sliced(en, by, order, slices)
+    parts = rows.groupBy(F.col(by).alias("_key"), _SLICE).agg(F.lit(1).alias("_one"))
+    # A key that goes on is the first of its slice: there are fewer than slices.
+    spans = materialize(parts.groupBy("_key").agg(
+        F.collect_list(_SLICE).alias("_slices"))
+        .where(F.size("_slices") > 1))
+    long = rows.where(F.col(value).isNotNull()).join(
+        F.broadcast(spans.select("_key")), F.col(by).eqNullSafe(F.col("_key"))
+    ).select("_key", _SLICE, value)
+    points = long.groupBy("_key", _SLICE).applyInArrow(
+        _summary(value), f"_key {en.schema[by].dataType.simpleString()}, {_SLICE} int, point double, weight long")
+    later = F.filter("_slices", lambda s: s > F.col(_SLICE))
+    carried = (points.withColumnRenamed("_key", "_of").join(
+                   F.broadcast(spans), F.col("_of").eqNullSafe(F.col("_key")))
+               .select(F.explode(later).alias(_SLICE), "point", "weight")
+               .groupBy(_SLICE, "point").agg(F.sum("weight").alias("weight")))
+    schema = StructType([*en.schema.fields]).add(name, "double")
+    return (rows.groupBy(_SLICE).cogroup(carried.groupBy(_SLICE))
+                .applyInArrow(_percentiles(p, by, order, value, name), schema))

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from salescope.operators.windows import running_percentile, running_total
 from salescope.plans import inputs
@@ -42,8 +43,10 @@ def enriched_small(spark, data_root):
         "transaction_id", "customer_id", "transaction_date", "amount").cache()
 
 
-def test_running_total_brute_force(enriched_small):
-    got = running_total(enriched_small).collect()
+@pytest.mark.parametrize("slices", [None, 1, 40])
+def test_running_total_brute_force(enriched_small, slices):
+    got = running_total(enriched_small, slices=slices).collect()
+    assert len(got) == enriched_small.count()
     sets = _prefix_sets(got)
     for r in got:
         s = [v for v in sets[_key(r)]]
@@ -56,19 +59,26 @@ def test_running_total_brute_force(enriched_small):
             assert abs(r.running_total - expected) < 1e-6
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 50])
-def test_running_percentile_rank_within_tolerance(enriched_small, hot_rows):
-    got = running_percentile(enriched_small, hot_rows=hot_rows).collect()
+@pytest.mark.parametrize("slices", [None, 1, 40])
+def test_running_percentile_is_exact_for_short_histories(enriched_small, slices):
+    got = running_percentile(enriched_small, slices=slices).collect()
     sets = _prefix_sets(got)
     assert len(got) == enriched_small.count()
     for r in got:
         s = _sorted_with_nan_last(sets[_key(r)])
-        if not s:
-            assert r.percentile_90 is None
-            continue
-        n, target = len(s), math.ceil(0.9 * len(s))
-        v = r.percentile_90
-        ranks = [i + 1 for i, x in enumerate(s)
-                 if x == v or (isinstance(x, float) and math.isnan(x) and math.isnan(v))]
-        assert ranks, (v, s[:5])
-        assert min(abs(rk - target) for rk in ranks) <= math.ceil(0.001 * n)
+        expected = s[math.ceil(round(0.9 * len(s), 6)) - 1] if s else None
+        assert r.percentile_90 == expected or math.isnan(r.percentile_90) and math.isnan(expected)
+
+
+def test_running_percentile_of_one_long_history(spark):
+    # one made-up customer whose amounts drift upwards, over many slices
+    n = 60_000
+    rows = spark.range(n).select(
+        F.lit("C").alias("customer_id"), F.timestamp_seconds("id").alias("transaction_date"),
+        (F.col("id") / 100 + F.rand(1) * 1000).alias("amount"))
+    got = running_percentile(rows, slices=30).orderBy("transaction_date").toPandas()
+    amounts = got["amount"].to_numpy()
+    for i in [*range(0, 3000, 7), *range(3000, n, 997)]:
+        rank = int((amounts[:i + 1] <= got["percentile_90"][i]).sum())
+        off = abs(rank - math.ceil(round(0.9 * (i + 1), 6)))
+        assert off <= (0 if i < 2000 else math.ceil(0.001 * (i + 1)))
