@@ -13,6 +13,11 @@ Candidates whose signatures agree far less than the threshold are left out;
 the rest are confirmed on the full shingle sets, and documents linked directly
 or through others form one component.  Documents with equal shingle sets are
 compared once, through the one with the smallest id.
+
+A region, the documents that share the least depth, may hold more of them than
+the neighbours reach.  Where such a region still has several components, their
+documents are compared with all others of the region, block by block, so that
+copies of one original find it even if they are not near each other.
 """
 
 from __future__ import annotations
@@ -34,6 +39,9 @@ NEIGHBOURS = 8
 # Signatures of true links agree in fewer places than the threshold less this
 # about once in ten million pairs.
 SIGNATURE_SLACK = 0.2
+# Shingles in one block of a crowded region; a document counts as DOCUMENT_COST more.
+BLOCK_SHINGLES = 1 << 19
+DOCUMENT_COST = 256
 
 _MULTIPLIERS = np.random.default_rng(6).integers(
     1, 1 << 32, TREES * DEPTH, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -132,6 +140,118 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _matches(cell: pa.Table, group: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each ``moving`` row of a cell with the other rows whose signatures agree
+    with its own and that ``group``, which may change meanwhile, keeps apart."""
+    ids = cell["doc_id"].to_numpy()
+    moving, main = (cell[name].to_numpy() for name in ("moving", "main"))
+    digest = np.frombuffer(b"".join(cell["digest"].to_pylist()), np.uint8).reshape(len(ids), -1)
+    other = np.flatnonzero(~moving)
+    for i in np.flatnonzero(moving):
+        # Two documents outside the main component meet twice.
+        near = other[(group[other] != group[i]) & (main[other] | (ids[other] > ids[i]))]
+        near = near[(digest[near] == digest[i]).mean(1) >= least]
+        if len(near):
+            yield i, near
+
+
+def _candidates(least: float):
+    """The documents of a cell that match one of another component."""
+    def run(cell: pa.Table) -> pa.Table:
+        found = np.zeros(len(cell), bool)
+        for i, near in _matches(cell, cell["component"].to_numpy(), least):
+            found[i] = found[near] = True
+        return cell.select(["region", "doc_id"]).filter(pa.array(found))
+    return run
+
+
+def _compare(width: int, percent: int, least: float):
+    """Links between the components of a cell, confirmed on the shingle sets.
+    Components that a link joins count as one from then on, so there are fewer
+    links than documents."""
+    def run(cell: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(cell["text"].cast(pa.large_string()).combine_chunks(), width))
+        cell = cell.filter(pa.array([len(s) > 0 for s in sets], pa.bool_()))
+        sets = [s for s in sets if len(s)]
+        links = []
+        if sets:
+            region, component = cell["region"][0].as_py(), cell["component"].to_numpy()
+            # Regions of a lower number, where a pair that shares them is compared.
+            lower = np.full((len(sets), TREES), region)
+            for i, regions in enumerate(cell["regions"].to_pylist()):
+                found = [r for r in regions if r < region]
+                lower[i, :len(found)] = found
+            sizes = np.array([len(s) for s in sets])
+            ends = np.cumsum(sizes)
+            _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+            held = np.zeros(shingles.max() + 1, np.int32)
+            group = component.copy()
+            for i, near in _matches(cell, group, least):
+                near = near[~np.isin(lower[near], lower[i][lower[i] < region]).any(1)]
+                if not len(near):
+                    continue
+                own = shingles[ends[i] - sizes[i]:ends[i]]
+                held[own] = 1
+                shared = np.add.reduceat(held[shingles], ends - sizes)[near]
+                held[own] = 0
+                near = near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]
+                joined, first = np.unique(group[near], return_index=True)
+                links += [(component[i], component[j]) for j in near[first]]
+                group[np.isin(group, joined)] = group[i]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Deal the documents of every region over blocks of a bounded size, and pair
+    the blocks: those outside the region's main component (``moving``) meet all."""
+    costs = members.groupBy("region", "component").agg(F.sum("cost").alias("cost")).groupBy(
+        "region").agg(
+        F.max_by("component", "cost").alias("largest"),
+        F.expr(f"sum(cost) div {BLOCK_SHINGLES} + 1").alias("blocks"),
+        F.expr(f"(sum(cost) - max(cost)) div {BLOCK_SHINGLES} + 1").alias("moving_blocks"))
+    return members.join(costs, "region").withColumn(
+        "main", F.col("component") == F.col("largest")).withColumn("cell", F.explode(F.expr("""
+            concat(
+                transform(sequence(0, moving_blocks - 1), i -> struct(
+                    i as moving_block, pmod(xxhash64(doc_id), blocks) as block, false as moving)),
+                if(main, array(), transform(sequence(0, blocks - 1), i -> struct(
+                    pmod(xxhash64(doc_id), moving_blocks) as moving_block, i as block,
+                    true as moving))))"""))).select(
+        "doc_id", "component", "digest", "region", "main", "cell.*")
+
+
+def _crowded_links(docs: DataFrame, distinct: DataFrame, groups: DataFrame, width: int,
+                   percent: int) -> DataFrame | None:
+    """Links between components in regions with more documents than neighbours
+    reach; None if no signatures match there.
+
+    ``distinct`` has doc_id, n_shingles, digest and regions.  Signatures are
+    compared first, so that only texts with a match are read again.
+    """
+    least = percent / 100 - SIGNATURE_SLACK
+    cell = ["region", "moving_block", "block"]
+    members = stage(distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", (F.col("n_shingles") + DOCUMENT_COST).alias("cost"), "digest",
+        F.coalesce("component", "doc_id").alias("component"), "regions"), "members")
+    members = members.withColumn("region", F.explode("regions")).drop("regions")
+    crowded = stage(members.groupBy("region").agg(
+        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+        .where((F.col("n") > NEIGHBOURS + 1) & (F.col("least") < F.col("most")))
+        .select("region"), "crowded")
+    members = stage(members.join(crowded, "region", "left_semi"), "crowded-members")
+    matched = stage(_cells(members).groupBy(*cell).applyInArrow(
+        _candidates(least), "region long, doc_id long").distinct(), "matched")
+    if matched.isEmpty():
+        return None
+    members = stage(members.join(matched, ["region", "doc_id"], "left_semi"), "matched-members")
+    places = stage(matched.groupBy("doc_id").agg(F.collect_set("region").alias("regions")), "places")
+    texts = stage(docs.join(places, "doc_id"), "matched-texts")
+    return _cells(members).join(texts, "doc_id").groupBy(*cell).applyInArrow(
+        _compare(width, percent, least), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least
     ``percent`` / 100, directly or through other documents.
@@ -168,6 +288,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     groups = components(links)
     found = leaders.join(groups, F.col("leader") == F.col("node"), "left").select(
         "set_key", "n_shingles", F.coalesce("component", "leader").alias("found"))
+    regions = F.array(*[F.xxhash64(F.lit(tree), F.expr(
+        f"substring(labels, {4 * DEPTH * tree + 1}, {4 * LEAST_DEPTH})")) for tree in range(TREES)])
+    further = _crowded_links(
+        docs, full.select("doc_id", "n_shingles", "digest", regions.alias("regions")).join(
+            leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi"),
+        groups, width, percent)
+    if further is not None:
+        found = found.join(components(further), F.col("found") == F.col("node"), "left").select(
+            "set_key", "n_shingles", F.coalesce("component", "found").alias("found"))
     return (signed.select("doc_id", "n_shingles", "set_key")
             .join(found, ["set_key", "n_shingles"], "left")
             .select("doc_id", "n_shingles",

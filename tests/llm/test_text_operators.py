@@ -124,6 +124,21 @@ def test_near_duplicates_equal_all_pairs(spark):
         assert row.kept == (row.component_id == row.doc_id)
 
 
+def test_copies_that_are_near_their_original_only_are_grouped(spark):
+    rng = random.Random(8)
+    original = sample_words(8, 250)
+    texts = []
+    for i in range(1000):
+        copy = list(original)
+        for place in rng.sample(range(2, 248, 3), 5):
+            copy[place] = f"changed{i}at{place}"
+        texts.append(" ".join(copy))
+    texts.insert(600, " ".join(original))
+    texts.append(" ".join(sample_words(9, 250)))
+    found = near_duplicates.near_duplicates(frame(spark, texts), width=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 for i in range(1001)} | {1001: 1001}
+
+
 def test_planted_passages_are_found_and_cut(spark):
     shared = sample_words(100, 60)
     texts, places = [], {}
