@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import (host_rules, language, merge_replay, near_duplicates, neighbours,
-                           packing, passages, sharding, text_scores, token_counts)
+from salescope.llm import (alignment, host_rules, language, merge_replay, near_duplicates,
+                           neighbours, packing, passages, sharding, text_scores, token_counts)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +85,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def token_links(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model line up in
+    every document, and how common their links are in the corpus."""
+    return alignment.link_scores(documents(spark, data_dir), _tokenizer(folder, "byte_bpe_50k.json"),
+                                 _tokenizer(folder, "piece_bpe_32k.model"))
