@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import (alignment, host_rules, language, merge_replay, near_duplicates,
-                           neighbours, packing, passages, sharding, text_scores, token_counts)
+from salescope.llm import (alignment, collocations, host_rules, language, merge_replay,
+                           near_duplicates, neighbours, packing, passages, sharding, text_scores,
+                           token_counts)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,8 @@ def token_links(spark: SparkSession, data_dir: str, folder: str | None = None) -
     every document, and how common their links are in the corpus."""
     return alignment.link_scores(documents(spark, data_dir), _tokenizer(folder, "byte_bpe_50k.json"),
                                  _tokenizer(folder, "piece_bpe_32k.model"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(documents(spark, data_dir))
