@@ -35,6 +35,7 @@ CHUNK_WORDS = 32
 MOST_CHUNK_WORDS = 4096
 LEAST_COUNT = 30
 PHRASES = 2000
+RANKED_PARTS = 64
 TABLE_BITS = 28
 
 # Lower case; marks that end a piece become line feeds, and a tab a blank.
@@ -241,8 +242,12 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, phrases: int = PHRAS
               .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
     kept = scored.join(longer, ["lang", "phrase"], "left").where(
         f"longer is null or 100 * cast(longer as {exact}) < 80 * cast(a as {exact})")
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= phrases)
+    # A large language is ranked in parts first, and only each part's best ones together.
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    ranked = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(
+            Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= phrases)
     sizes = counts.where("phrase = ''").select("lang", "n")
     return ranked.join(sizes, "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
