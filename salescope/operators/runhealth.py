@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from salescope.functions import ratio
+from salescope.operators.intervals import moments_in_spans
 from salescope.operators.runlog import APP_START, STAGE_KEYS, TASK_END, app_id_from_path
 
 # The reason Spark logs when dynamic allocation gives an idle executor back.
@@ -93,6 +94,32 @@ def slow_hosts(tasks: DataFrame) -> DataFrame:
                         "expected_ms", ratio("busy_ms", "expected_ms").alias("slowdown"))
 
 
+def _is_loss():
+    """Whether a line says that an executor was lost, not given back as idle."""
+    return ((F.col("event") == "SparkListenerExecutorRemoved")
+            & ~F.col("removed_reason").eqNullSafe(IDLE_REMOVAL))
+
+
+def tasks_at_executor_loss(lines: DataFrame) -> DataFrame:
+    """Every task that was running, on any executor of the run, when one was lost: one
+    row for each loss and task.
+
+    A task runs from its launch up to, but not including, its finish.  Losses without a
+    time and tasks without both times are left out.
+    """
+    lines = lines.withColumn("app_id", app_id_from_path("log_path"))
+    losses = lines.where(_is_loss()).select(
+        "app_id", F.col("executor_id").alias("lost_executor_id"), F.col("event_time_ms").alias("lost_ms"))
+    tasks = lines.where(F.col("event") == TASK_END).select(
+        "app_id", "task_id", "stage_id", "stage_attempt", "task_end_reason", "executor_id",
+        "launch_time", "finish_time")
+    return moments_in_spans(losses, tasks, "app_id", "lost_ms", "launch_time", "finish_time").select(
+        "app_id", "lost_executor_id", "lost_ms", "task_id", "stage_id", "stage_attempt",
+        (F.col("lost_ms") - F.col("launch_time")).alias("ran_ms"),
+        F.coalesce(F.col("executor_id") == F.col("lost_executor_id"), F.lit(False))
+         .alias("on_lost_executor"), "task_end_reason")
+
+
 def executor_loss_impact(lines: DataFrame) -> DataFrame:
     """Per run: executors lost, tasks that died with them, fetches that failed
     because of them, and the stages and tasks rerun after such a failure.
@@ -102,9 +129,7 @@ def executor_loss_impact(lines: DataFrame) -> DataFrame:
     stage rerun if the latest fetch failure before it counts.
     """
     lines = lines.withColumn("app_id", app_id_from_path("log_path"))
-    lost = (lines.where((F.col("event") == "SparkListenerExecutorRemoved")
-                        & F.col("executor_id").isNotNull()
-                        & ~F.col("removed_reason").eqNullSafe(IDLE_REMOVAL))
+    lost = (lines.where(_is_loss() & F.col("executor_id").isNotNull())
                  .groupBy("app_id", F.col("executor_id").alias("blamed_executor_id"))
                  .agg(F.min("line_no").alias("_lost_at")))
 

@@ -22,18 +22,18 @@ from pyspark.sql.types import StructType
 from salescope.functions import money
 from salescope.session import materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
 # Values kept of each slice of a history: ranks are off by 1 in this many at most.
 SUMMARY = 2000
 
 
-def _sliced(rows: DataFrame, by: str, order: str, slices: int | None) -> DataFrame:
+def sliced(rows: DataFrame, by: str, order: str, slices: int | None) -> DataFrame:
     """``rows`` with the number of their slice in the order of ``by`` and
     ``order``, NULLs first.  Rows equal in both share a slice.  Stored, because
     Spark samples the borders anew whenever the exchange runs."""
     keys = [F.col(by).asc_nulls_first(), F.col(order).asc_nulls_first()]
     ranged = rows.repartitionByRange(slices, *keys) if slices else rows.repartitionByRange(*keys)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_total(en: DataFrame, by: str = "customer_id", order: str = "transaction_date",
@@ -45,17 +45,17 @@ def running_total(en: DataFrame, by: str = "customer_id", order: str = "transact
     come first, so their total covers the key's NULL-time rows only.
     NULL when no value is counted.  Spark chooses the number of ``slices``
     unless it is given."""
-    rows = _sliced(en, by, order, slices)
+    rows = sliced(en, by, order, slices)
     earlier = Window.partitionBy("_key").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (rows.groupBy(F.col(by).alias("_key"), F.col(_SLICE).alias("_into"))
+    carried = (rows.groupBy(F.col(by).alias("_key"), F.col(SLICE).alias("_into"))
                    .agg(F.sum(value).alias("_sum"))
                    .withColumn("_before", F.sum("_sum").over(earlier))
                    .where("_before is not null").select("_key", "_into", "_before"))
-    within = Window.partitionBy(_SLICE, by).orderBy(F.col(order).asc_nulls_first()) \
+    within = Window.partitionBy(SLICE, by).orderBy(F.col(order).asc_nulls_first()) \
                    .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_within", F.sum(value).over(within))
     # At most one key goes on into each slice, so this side has no more rows than slices.
-    joined = rows.join(F.broadcast(carried), (F.col(_SLICE) == F.col("_into"))
+    joined = rows.join(F.broadcast(carried), (F.col(SLICE) == F.col("_into"))
                        & F.col(by).eqNullSafe(F.col("_key")), "left")
     total = F.when(F.col("_before").isNull(), F.col("_within")).otherwise(
         F.col("_before") + F.coalesce("_within", F.lit(0.0)))
@@ -106,7 +106,7 @@ def _percentiles(p: float, by: str, order: str, value: str, name: str):
     """Running percentiles of the rows of one slice, given what is carried in."""
     def run(rows: pa.Table, carried: pa.Table) -> pa.Table:
         if not len(rows):
-            return rows.drop_columns([_SLICE]).append_column(name, pa.array([], pa.float64()))
+            return rows.drop_columns([SLICE]).append_column(name, pa.array([], pa.float64()))
         rows = rows.take(pc.sort_indices(rows, [(by, "ascending"), (order, "ascending")],
                                          null_placement="at_start"))
         known = rows[value].is_valid().to_numpy()
@@ -136,7 +136,7 @@ def _percentiles(p: float, by: str, order: str, value: str, name: str):
                 result[start:end] = distinct[np.array(answers)[np.maximum(so_far - 1, 0)]]
                 some[start:end] = so_far > 0
         last = np.repeat(peers, np.diff(np.append(firsts, len(rows))))
-        return rows.drop_columns([_SLICE]).append_column(
+        return rows.drop_columns([SLICE]).append_column(
             name, pa.array(result[last], pa.float64(), mask=~some[last], from_pandas=False))
     return run
 
@@ -149,7 +149,7 @@ def _summary(value: str):
         n = len(values)
         ranks = np.unique(-(-np.arange(1, SUMMARY + 1) * n // SUMMARY))
         return pa.table({"_key": pa.array([key[0].as_py()] * len(ranks), rows["_key"].type),
-                         _SLICE: pa.array([key[1].as_py()] * len(ranks), pa.int32()),
+                         SLICE: pa.array([key[1].as_py()] * len(ranks), pa.int32()),
                          "point": values[ranks - 1], "weight": np.diff(ranks, prepend=0)})
     return run
 
@@ -166,22 +166,22 @@ def running_percentile(en: DataFrame, p: float = 0.9, by: str = "customer_id",
     rank off by n / 2,000 at most.  Spark chooses the number of ``slices`` unless
     it is given.
     """
-    rows = _sliced(en, by, order, slices)
-    parts = rows.groupBy(F.col(by).alias("_key"), _SLICE).agg(F.lit(1).alias("_one"))
+    rows = sliced(en, by, order, slices)
+    parts = rows.groupBy(F.col(by).alias("_key"), SLICE).agg(F.lit(1).alias("_one"))
     # A key that goes on is the first of its slice: there are fewer than slices.
     spans = materialize(parts.groupBy("_key").agg(
-        F.collect_list(_SLICE).alias("_slices"))
+        F.collect_list(SLICE).alias("_slices"))
         .where(F.size("_slices") > 1))
     long = rows.where(F.col(value).isNotNull()).join(
         F.broadcast(spans.select("_key")), F.col(by).eqNullSafe(F.col("_key"))
-    ).select("_key", _SLICE, value)
-    points = long.groupBy("_key", _SLICE).applyInArrow(
-        _summary(value), f"_key {en.schema[by].dataType.simpleString()}, {_SLICE} int, point double, weight long")
-    later = F.filter("_slices", lambda s: s > F.col(_SLICE))
+    ).select("_key", SLICE, value)
+    points = long.groupBy("_key", SLICE).applyInArrow(
+        _summary(value), f"_key {en.schema[by].dataType.simpleString()}, {SLICE} int, point double, weight long")
+    later = F.filter("_slices", lambda s: s > F.col(SLICE))
     carried = (points.withColumnRenamed("_key", "_of").join(
                    F.broadcast(spans), F.col("_of").eqNullSafe(F.col("_key")))
-               .select(F.explode(later).alias(_SLICE), "point", "weight")
-               .groupBy(_SLICE, "point").agg(F.sum("weight").alias("weight")))
+               .select(F.explode(later).alias(SLICE), "point", "weight")
+               .groupBy(SLICE, "point").agg(F.sum("weight").alias("weight")))
     schema = StructType([*en.schema.fields]).add(name, "double")
-    return (rows.groupBy(_SLICE).cogroup(carried.groupBy(_SLICE))
+    return (rows.groupBy(SLICE).cogroup(carried.groupBy(SLICE))
                 .applyInArrow(_percentiles(p, by, order, value, name), schema))

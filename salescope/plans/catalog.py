@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import batch, customers, estimates, models, quality, runs, sales, streams
+from salescope.plans import (activity, batch, customers, estimates, models, orders, quality, runs,
+                             sales, streams)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +19,8 @@ _HELPERS = {"leaderboard", "quarantine", "flagship_steps", "write_report_set", "
 def jobs() -> dict[str, Job]:
     """Job name -> function of (spark, data_dir)."""
     out: dict[str, Job] = {}
-    for module in (sales, customers, quality, runs, estimates, batch, streams, models):
+    for module in (sales, customers, orders, activity, quality, runs, estimates, batch, streams,
+                   models):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ \

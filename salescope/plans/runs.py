@@ -93,6 +93,11 @@ def executor_loss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return runhealth.executor_loss_impact(inputs.executor_events(spark, data_dir))
 
 
+def tasks_at_executor_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every task that was running when its run lost an executor."""
+    return runhealth.tasks_at_executor_loss(inputs.executor_events(spark, data_dir))
+
+
 def run_parallelism(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak and mean tasks at once and the idle time of each run."""
     return runhealth.run_parallelism(_tasks(spark, data_dir))

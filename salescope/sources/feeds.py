@@ -8,7 +8,8 @@ Parquet tables of text columns; ``load_table`` reads either layout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from salescope.sources.storage import exists
 
@@ -37,13 +38,24 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def times_in_utc(df: DataFrame) -> DataFrame:
+    """Timestamps without a time zone as instants of that UTC time, whatever the
+    session's zone is."""
+    def instant(c: str):
+        time = (F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), F.col(c))) * 1_000_000
+        return F.timestamp_micros(F.unix_date(F.col(c).cast("date")) * F.lit(86_400_000_000)
+                                  + time.cast("long"))
+
+    return df.withColumns({f.name: instant(f.name) for f in df.schema.fields
+                           if isinstance(f.dataType, TimestampNTZType)})
+
+
 def load_table(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
     """Table ``name`` under folder ``root``.
 
     ``fmt`` is 'parquet' (``<root>/<name>.parquet``) or 'csv'
     (``<root>/<name>.csv``), on any storage Spark reaches.  When it is None what
-    is there decides,
-    Parquet first.
+    is there decides, Parquet first.  Times without a zone are read as UTC.
     """
     root = root.rstrip("/")
     if fmt is None:
@@ -52,7 +64,7 @@ def load_table(spark: SparkSession, root: str, name: str, fmt: str | None = None
     if fmt == "csv":
         return read_csv(spark, f"{root}/{name}.csv")
     if fmt == "parquet":
-        return read_parquet(spark, f"{root}/{name}.parquet")
+        return times_in_utc(read_parquet(spark, f"{root}/{name}.parquet"))
     raise ValueError(f"unknown format {fmt!r}")
 
 

@@ -13,7 +13,8 @@ import pandas as pd
 from salescope.plans import checking_sql
 
 TABLES = ("purchase_feed", "customer_feed", "listener_events", "executor_events", "quality_rules",
-          "field_specs", "lineitem", "orders", "customer", "nation", "region", "part")
+          "field_specs", "lineitem", "orders", "customer", "nation", "region", "part", "supplier",
+          "events")
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
