@@ -133,6 +133,11 @@ def throughput(stages: DataFrame, high: float = 1000, low: float = 100) -> DataF
     return out.withColumn("band", band)
 
 
+def shuffle_alert(bad: float = 2) -> Column:
+    """Whether a stage attempt wrote more than ``bad`` times the bytes it read."""
+    return F.coalesce(ratio("shuffle_write_bytes", "input_bytes") > bad, F.lit(False))
+
+
 def shuffle_ratio(stages: DataFrame, good: float = 1, bad: float = 2) -> DataFrame:
     """Shuffle written over bytes read per stage attempt: Good below
     ``good``, Warning from ``good`` to ``bad`` inclusive, Bad above; Bad
@@ -142,8 +147,7 @@ def shuffle_ratio(stages: DataFrame, good: float = 1, bad: float = 2) -> DataFra
     band = (F.when(F.col("ratio").isNull(), F.lit(None).cast("string"))
              .when(F.col("ratio") < good, "Good")
              .when(F.col("ratio") <= bad, "Warning").otherwise("Bad"))
-    return out.withColumn("band", band).withColumn("alert", F.coalesce(F.col("band") == "Bad",
-                                                                       F.lit(False)))
+    return out.withColumn("band", band).withColumn("alert", shuffle_alert(bad))
 
 
 def bottlenecks(stages: DataFrame, n: int = 3) -> DataFrame:

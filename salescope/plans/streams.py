@@ -61,6 +61,24 @@ def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.customer_spend_table(spark, result)
 
 
+def stream_shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases of each customer grouped into sessions as they stream in."""
+    table = _clean(spark, data_dir)
+    root = _root(spark, data_dir)
+    result = f"{root}/shopping_sessions"
+    purchases.sessions_stream(spark, table, result,
+                              f"{root}/_checkpoints/shopping_sessions").awaitTermination()
+    return purchases.sessions_table(spark, result)
+
+
+def stream_stage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each submitted stage ended, or that it never did, from streamed log lines."""
+    root = f"{_root(spark, data_dir)}/stage_outcomes"
+    runlog.stage_outcomes_stream(spark, _source(data_dir, "listener_events"), f"{root}/table",
+                                 f"{root}/_checkpoint").awaitTermination()
+    return runlog.current_stage_outcomes(spark, f"{root}/table")
+
+
 def stream_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-stage metrics and shuffle alert kept current from streamed log lines."""
     root = f"{_root(spark, data_dir)}/stage_metrics"

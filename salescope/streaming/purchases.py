@@ -9,13 +9,16 @@ resumes from the checkpoint without counting anything twice.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions import money, utc_date
 from salescope.operators.clean import CLEAN_TRANSACTION_COLUMNS, parse_transactions
+from salescope.operators.sessions import GAP, merge_sessions, report, sessions
 from salescope.sources.storage import exists
-from salescope.streaming.tables import latest_version, read_stream, upsert
+from salescope.streaming.tables import latest_version, read_stream, update_parts, upsert
 
 RAW_COLUMNS = ("transaction_id", "customer_id", "product_id", "category", "amount", "timestamp")
 
@@ -124,3 +127,28 @@ def customer_spend_stream(spark: SparkSession, clean_table: str, result_root: st
 def customer_spend_table(spark: SparkSession, result_root: str) -> DataFrame | None:
     """Current version of the customer spend table."""
     return latest_version(spark, result_root)
+
+
+def sessions_stream(spark: SparkSession, clean_table: str, result_root: str, checkpoint: str,
+                    gap: timedelta = GAP, max_files_per_trigger: int | None = None,
+                    available_now: bool = True) -> StreamingQuery:
+    """Keep the table of shopping sessions under ``result_root`` current.
+
+    Each batch's purchases are grouped into sessions of their own, which are then merged
+    with the stored sessions of the parts of the table that they fall into.  A late purchase
+    extends an old session or joins two, however late it is: Spark's own session windows
+    would have to drop it, or keep every session in memory.
+    """
+    rows = read_stream(spark, clean_table, max_files_per_trigger).drop("batch")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        update_parts(spark, result_root, batch_id, sessions(batch, gap), ["customer_id"],
+                     lambda before, new: merge_sessions(before.unionByName(new), gap))
+
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def sessions_table(spark: SparkSession, result_root: str) -> DataFrame:
+    """All shopping sessions so far."""
+    return report(latest_version(spark, result_root))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.operators.runlog import (APP_START, STAGE_KEYS, TASK_END, app_id_from_path,
-                                        shuffle_ratio)
+                                        shuffle_alert)
 from salescope.streaming.tables import latest_version, read_stream, upsert
 
 
@@ -76,11 +76,47 @@ def current_stage_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Stage metrics as of the latest versions, with the shuffle alert."""
     stages = latest_version(spark, f"{root}/stages")
     runs = latest_version(spark, f"{root}/runs")
-    out = stages.join(runs, "app_id", "left").select(
+    return stages.join(runs, "app_id", "left").select(
         "app_id", "app_name", "stage_id", "stage_attempt", "tasks", "failed_tasks",
         "start_ms", "end_ms", (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
         _both("_in_rec", "_sh_rec").alias("input_records"),
         _both("_in_b", "_sh_b").alias("input_bytes"), "shuffle_write_bytes",
-        "output_records", "run_ms", "cpu_ns", "peak_memory_bytes")
-    alert = shuffle_ratio(out).select(*STAGE_KEYS, "alert")
-    return out.join(alert, list(STAGE_KEYS)).select(*out.columns, "alert")
+        "output_records", "run_ms", "cpu_ns", "peak_memory_bytes").withColumn("alert", shuffle_alert())
+
+
+def stage_outcomes_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep the table ``root`` of stage attempts and how they ended current from the
+    event-log lines under ``source``.
+
+    Submissions and completions meet in Spark's state store, one small row for each stage
+    attempt, whichever comes first and however far apart they are: an inner or outer join
+    of two streams would have to give up on a stage after some time.
+    """
+    info, event = F.col("stage_info"), F.col("event")
+    submitted, completed = (event == f"SparkListenerStage{end}" for end in ("Submitted", "Completed"))
+    outcomes = (read_stream(spark, source, max_files_per_trigger)
+                .where((submitted | completed) & F.col("stage_id").isNotNull()
+                       & F.col("stage_attempt").isNotNull())
+                .groupBy(app_id_from_path("log_path").alias("app_id"),
+                         F.col("stage_id").cast("int").alias("stage_id"),
+                         F.col("stage_attempt").cast("int").alias("stage_attempt"))
+                .agg(F.bool_or(submitted).alias("_submitted"), F.bool_or(completed).alias("_completed"),
+                     F.bool_or(completed & info["failure_reason"].isNotNull()).alias("_failed"),
+                     F.min(F.when(submitted, info["submission_time"])).alias("submitted_ms"),
+                     F.max(F.when(completed, info["completion_time"])).alias("completed_ms")))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert(spark, root, batch_id, batch, list(STAGE_KEYS))
+
+    writer = (outcomes.writeStream.outputMode("update").foreachBatch(merge)
+                      .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def current_stage_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Every stage attempt submitted so far: completed, failed or still open."""
+    outcome = F.when(F.col("_failed"), "failed").when(F.col("_completed"), "completed").otherwise("open")
+    return latest_version(spark, root).where("_submitted").select(
+        *STAGE_KEYS, "submitted_ms", "completed_ms", outcome.alias("outcome"))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from salescope.sources.storage import exists, is_file, names
@@ -39,6 +39,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 _VERSION = re.compile(r"^version=(\d+)$")
+_PART = re.compile(r"^part=(\d+)$")
+# Parts of a keyed table.  Rows are found by it, so it can't change for tables in use.
+PARTS = 16
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -47,27 +50,59 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(m.group(1)) for m in found if m and exists(spark, f"{root}/{m[0]}/_SUCCESS"))
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a keyed table (below ``before`` when given)."""
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    return spark.read.parquet(f"{root}/version={versions[-1]}") if versions else None
+def _newest_parts(spark: SparkSession, root: str, before: int | None) -> dict[int, str]:
+    """Folder of the newest complete version of each part."""
+    found = {}
+    for version in _versions(spark, root):
+        if before is None or version < before:
+            folder = f"{root}/version={version}"
+            found |= {int(m[1]): f"{folder}/{m[0]}" for m in map(_PART.match, names(spark, folder)) if m}
+    return found
+
+
+def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of a keyed table, or None before its first write."""
+    parts = _newest_parts(spark, root, None)
+    if parts:
+        return spark.read.parquet(*parts.values())
+    versions = _versions(spark, root)
+    return spark.read.parquet(f"{root}/version={versions[0]}") if versions else None
+
+
+def update_parts(spark: SparkSession, root: str, batch_id: int, updates: DataFrame,
+                 keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Write version ``batch_id`` of the keyed table under ``root``.
+
+    The table is split by a hash of ``keys`` into parts.  Only the parts that ``updates``
+    has keys of are written anew, as ``combine(their rows so far, updates)``; the others
+    stay where they are.
+
+    Each batch writes a new version folder and never changes an older one, so a batch
+    that is run again after a failure rewrites the same version from the same inputs,
+    and a reader always sees complete rows.
+    """
+    part = F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
+    updates = updates.persist()
+    try:
+        touched = {row[0] for row in updates.select(part).distinct().collect()}
+        parts = _newest_parts(spark, root, batch_id)
+        earlier = [parts[p] for p in sorted(touched & parts.keys())]
+        target = f"{root}/version={batch_id}"
+        if touched:
+            before = spark.read.schema(updates.schema).parquet(*earlier) if earlier else updates.limit(0)
+            (combine(before, updates).withColumn("part", part).repartition("part")
+                .write.mode("overwrite").partitionBy("part").parquet(target))
+        elif not _versions(spark, root):
+            updates.write.mode("overwrite").parquet(target)
+    finally:
+        updates.unpersist()
 
 
 def upsert(spark: SparkSession, root: str, batch_id: int, updates: DataFrame,
            keys: Sequence[str]) -> None:
-    """Write version ``batch_id`` of the keyed table under ``root``: the
-    previous version with the rows of ``updates`` replacing or adding
-    their keys.
+    """Replace or add the rows of ``updates``, by key, in the keyed table under ``root``."""
+    def replace(before: DataFrame, updates: DataFrame) -> DataFrame:
+        same = [before[k].eqNullSafe(updates[k]) for k in keys]
+        return before.join(updates.select(*keys), same, "left_anti").unionByName(updates)
 
-    Each batch writes a new version folder and never changes an older one,
-    so a batch that is run again after a failure rewrites the same version
-    from the same inputs, and a reader always sees a complete version.
-    """
-    previous = latest_version(spark, root, before=batch_id)
-    if previous is None:
-        merged = updates
-    else:
-        kept = previous.join(updates.select(*keys), [previous[k].eqNullSafe(updates[k])
-                                                      for k in keys], "left_anti")
-        merged = kept.unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+    update_parts(spark, root, batch_id, updates, keys, replace)

@@ -3,9 +3,12 @@ resumes from its checkpoint without losing or repeating rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from salescope.functions import money, utc_date
@@ -13,6 +16,7 @@ from salescope.operators import runlog
 from salescope.operators.clean import CLEAN_TRANSACTION_COLUMNS, parse_transactions
 from salescope.plans import inputs, streams
 from salescope.streaming import purchases
+from salescope.streaming import runlog as runlog_stream
 
 
 def _first_arrivals(raw):
@@ -52,11 +56,73 @@ def test_stream_jobs_match_batch(spark, sf01):
     _same(streams.stream_daily_revenue(spark, sf01), days)
 
 
-def test_stream_stage_metrics_match_batch(spark, sf01):
-    got = streams.stream_stage_metrics(spark, sf01)
-    stages = runlog.stage_metrics(runlog.task_events(inputs.listener_events(spark, sf01)))
-    alert = runlog.shuffle_ratio(stages).select(*runlog.STAGE_KEYS, "alert")
-    _same(got, stages.join(alert, list(runlog.STAGE_KEYS)).select(*stages.columns, "alert"))
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stream_stage_metrics_match_batch(spark, data_root, tables):
+    data = os.path.join(data_root, tables)
+    got = streams.stream_stage_metrics(spark, data)
+    stages = runlog.stage_metrics(runlog.task_events(inputs.listener_events(spark, data)))
+    _same(got.drop("alert"), stages)
+    alerts = runlog.shuffle_ratio(stages).where("alert").count()
+    assert got.where("alert").count() == alerts
+
+
+def _plain_sessions(purchases, gap):
+    found = []
+    for customer, at, amount in sorted(purchases):
+        if found and found[-1][0] == customer and at - found[-1][2] <= gap:
+            found[-1][2:] = [at, found[-1][3] + 1, found[-1][4] + amount]
+        else:
+            found.append([customer, at, at, 1, amount])
+    return [tuple(row) for row in found]
+
+
+def test_late_purchases_extend_and_merge_sessions(spark, scratch_dir):
+    """Purchases made up for the test, in five deliveries with a restart after each; most
+    are of one customer, and many lie exactly one gap apart."""
+    rng, gap = random.Random(2), dt.timedelta(minutes=30)
+    start = dt.datetime(2026, 5, 1)
+    rows = [(rng.choice(["A", "A", "A", "B", "C"]), start + gap * rng.randint(0, 900) / 3, i)
+            for i in range(500)]
+    source, result = f"{scratch_dir}/clean", f"{scratch_dir}/sessions"
+    schema = "customer_id string, transaction_date timestamp, amount double"
+    odd = [(None, start, 1.0), ("A", None, 1.0)]
+    for i in range(5):
+        delivery = [(c, t, float(a)) for c, t, a in rows[i::5]] + odd
+        spark.createDataFrame(delivery, schema).coalesce(1).write.mode("append").parquet(source)
+        purchases.sessions_stream(spark, source, result, f"{scratch_dir}/progress").awaitTermination()
+    found = sorted(map(tuple, purchases.sessions_table(spark, result).collect()))
+    assert found == _plain_sessions(rows, gap)
+
+
+def test_sessions_equal_session_windows(spark, sf01):
+    got = streams.stream_shopping_sessions(spark, sf01)
+    bought = streams.stream_clean_transactions(spark, sf01).where(
+        "customer_id is not null and transaction_date is not null")
+    expected = (bought.groupBy("customer_id", F.session_window("transaction_date", "30 minutes 1 second"))
+                .agg(F.min("transaction_date").alias("session_start"),
+                     F.max("transaction_date").alias("session_end"), F.count("*").alias("purchases")))
+    _same(got.drop("revenue"), expected.drop("session_window"))
+
+
+def test_stages_that_never_end_stay_open_after_a_restart(spark, scratch_dir):
+    """Log lines made up for the test; some stages complete only in a later delivery."""
+    schema = ("log_path string, event string, stage_id int, stage_attempt int, "
+              "stage_info struct<submission_time long, completion_time long, failure_reason string>")
+
+    def line(event, stage, submitted=None, completed=None, reason=None):
+        return ("spark-events/app-1", f"SparkListenerStage{event}", stage, 0, (submitted, completed, reason))
+
+    deliveries = [
+        [line("Submitted", 1, 10), line("Submitted", 2, 11), line("Completed", 3, 12, 20)],
+        [line("Completed", 1, 10, 30), line("Submitted", 3, 12), line("Submitted", None, 1)],
+        [line("Completed", 4, 1, 2), line("Submitted", 5), line("Completed", 5, 40, 50, "lost")]]
+    for lines in deliveries:
+        spark.createDataFrame(lines, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/log")
+        runlog_stream.stage_outcomes_stream(spark, f"{scratch_dir}/log", f"{scratch_dir}/table",
+                                            f"{scratch_dir}/progress").awaitTermination()
+    found = runlog_stream.current_stage_outcomes(spark, f"{scratch_dir}/table").drop("app_id", "stage_attempt")
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 10, 30, "completed"), (2, 11, None, "open"), (3, 12, 20, "completed"), (5, None, 50, "failed")]
 
 
 def test_restart_adds_no_row_twice(spark, data_root, scratch_dir):
