@@ -6,7 +6,8 @@ Spark writes one JSON object per line, either one file per run
 folder of such logs, uncompressed, into one row per line in the layout the
 run-analytics operators take: log_path, line_no, event, event_time_ms,
 app_name, app_id, stage_id, stage_attempt, stage_info, task_info,
-task_end_reason and task_metrics.
+task_end_reason and task_metrics.  ``read_executor_events`` gives the same lines in a flat
+layout for the reports on lost and idle executors.
 
 Lines are read in parallel as text and parsed with ``from_json``; a large log
 is read in several splits, and its lines are numbered without bringing them
@@ -34,7 +35,9 @@ EVENT_JSON = _s([
     ("Stage Info", _s([("Stage ID", _INT), ("Stage Attempt ID", _INT), ("Stage Name", _STR),
                        ("Number of Tasks", _INT), ("Submission Time", _LONG),
                        ("Completion Time", _LONG), ("Failure Reason", _STR)])),
-    ("Task End Reason", _s([("Reason", _STR)])),
+    ("Executor ID", _STR), ("Executor Info", _s([("Host", _STR)])), ("Removed Reason", _STR),
+    ("Task End Reason", _s([("Reason", _STR), ("Executor ID", _STR),
+                            ("Block Manager Address", _s([("Executor ID", _STR)]))])),
     ("Task Info", _s([("Task ID", _LONG), ("Attempt", _INT), ("Launch Time", _LONG),
                       ("Finish Time", _LONG), ("Executor ID", _STR), ("Host", _STR),
                       ("Failed", _BOOL), ("Killed", _BOOL)])),
@@ -49,6 +52,8 @@ EVENT_JSON = _s([
         ("Shuffle Write Metrics", _s([("Shuffle Bytes Written", _LONG),
                                       ("Shuffle Records Written", _LONG)])),
     ])),
+    # Holds the text of a line that isn't a whole JSON object.
+    ("_cut_off", _STR),
 ])
 
 _TIMED_EVENTS = {
@@ -58,9 +63,8 @@ _TIMED_EVENTS = {
 }
 
 
-def read_event_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Event-log lines under ``path`` (files or per-run folders, finished or
-    ``.inprogress``) as one row per line."""
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under ``path`` with its file, its number there, and its JSON as ``e``."""
     text = (spark.read.option("recursiveFileLookup", "true").text(path)
                  .select("value", F.col("_metadata.file_path").alias("log_path"),
                          F.col("_metadata.file_block_start").alias("_block"),
@@ -74,17 +78,58 @@ def read_event_logs(spark: SparkSession, path: str) -> DataFrame:
                   .withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))))
     lines = text.join(splits, ["log_path", "_block"]).withColumn(
         "line_no", F.col("_pos") - F.col("_first") + F.col("_before") + 1)
-    j = F.from_json("value", EVENT_JSON)
-    parsed = lines.select("log_path", "line_no", j.alias("e"))
-    e = F.col("e")
-    event_time = F.lit(None).cast("long")
+    json = F.from_json("value", EVENT_JSON, {"columnNameOfCorruptRecord": "_cut_off"})
+    return lines.select("log_path", "line_no", "value", json.alias("e"))
+
+
+def _whole():
+    return F.col("e._cut_off").isNull() & F.col("e.Event").isNotNull()
+
+
+def _event_time():
+    time = F.lit(None).cast("long")
     for name, field in _TIMED_EVENTS.items():
-        event_time = F.when(e["Event"] == name, e[field]).otherwise(event_time)
+        time = F.when(F.col("e.Event") == name, F.col("e")[field]).otherwise(time)
+    return time
+
+
+def cut_off_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines under ``path`` that aren't whole events, such as the last one of a run that
+    was stopped: log_path, line_no and the text there is."""
+    return _read(spark, path).where(~_whole()).select("log_path", "line_no", F.col("value").alias("text"))
+
+
+def read_executor_events(spark: SparkSession, path: str) -> DataFrame:
+    """Event-log lines under ``path`` in the flat layout of the executor reports, with
+    lost executors, the reason of their removal, and the executor that a failed task
+    blames.  Cut-off lines are left out; ``cut_off_lines`` has them."""
+    e = F.col("e")
+    stage, task, end = e["Stage Info"], e["Task Info"], e["Task End Reason"]
+    blamed = (F.when(end["Reason"] == "ExecutorLostFailure", end["Executor ID"])
+               .when(end["Reason"] == "FetchFailed", end["Block Manager Address"]["Executor ID"]))
+    return _read(spark, path).where(_whole()).select(
+        "log_path", "line_no", e["Event"].alias("event"), _event_time().alias("event_time_ms"),
+        e["App Name"].alias("app_name"),
+        F.coalesce(e["Executor ID"], task["Executor ID"]).alias("executor_id"),
+        F.coalesce(e["Executor Info"]["Host"], task["Host"]).alias("host"),
+        e["Removed Reason"].alias("removed_reason"),
+        F.coalesce(stage["Stage ID"], e["Stage ID"]).cast("long").alias("stage_id"),
+        F.coalesce(stage["Stage Attempt ID"], e["Stage Attempt ID"]).alias("stage_attempt"),
+        stage["Number of Tasks"].alias("num_tasks"), task["Task ID"].alias("task_id"),
+        task["Attempt"].alias("task_attempt"), task["Launch Time"].alias("launch_time"),
+        task["Finish Time"].alias("finish_time"), end["Reason"].alias("task_end_reason"),
+        blamed.alias("blamed_executor_id"))
+
+
+def read_event_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Event-log lines under ``path`` (files or per-run folders, finished or
+    ``.inprogress``) as one row per whole line."""
+    parsed, e = _read(spark, path).where(_whole()), F.col("e")
     si, ti, tm = e["Stage Info"], e["Task Info"], e["Task Metrics"]
     is_stage = e["Event"].isin("SparkListenerStageSubmitted", "SparkListenerStageCompleted")
     is_task = e["Event"] == "SparkListenerTaskEnd"
     return parsed.select(
-        "log_path", "line_no", e["Event"].alias("event"), event_time.alias("event_time_ms"),
+        "log_path", "line_no", e["Event"].alias("event"), _event_time().alias("event_time_ms"),
         e["App Name"].alias("app_name"), e["App ID"].alias("app_id"),
         F.coalesce(si["Stage ID"], e["Stage ID"]).alias("stage_id"),
         F.coalesce(si["Stage Attempt ID"], e["Stage Attempt ID"]).alias("stage_attempt"),

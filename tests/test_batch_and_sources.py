@@ -9,10 +9,9 @@ import sys
 
 from pyspark.sql import functions as F
 
-from salescope.operators import runlog, sketches
-from salescope.operators import sales
+from salescope.operators import runhealth, runlog, sales, sketches
 from salescope.plans import batch, estimates, inputs, runs
-from salescope.sources.eventlog import read_event_logs
+from salescope.sources.eventlog import cut_off_lines, read_event_logs, read_executor_events
 from salescope.sources.feeds import load_table, read_csv
 from salescope.sources.sinks import write_csv
 from salescope.sources.synth import generate_customers, generate_transactions
@@ -174,3 +173,28 @@ def test_lines_of_a_log_read_in_splits_are_numbered_in_order(spark, tmp_path):
         assert lines.where("line_no = stage_id").count() == lines.count() == 1000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_executor_losses_are_read_from_logs(spark, tmp_path):
+    # Made-up lines in the form Spark logs them: a loss, an idle removal, a task that died
+    # with the lost executor, a fetch that failed because of it, and half a line.
+    end = ('{"Event":"SparkListenerTaskEnd","Stage ID":2,"Stage Attempt ID":0,"Task End Reason":%s,'
+           '"Task Info":{"Task ID":7,"Attempt":0,"Launch Time":10,"Executor ID":"1","Host":"a","Finish Time":30}}')
+    lines = [
+        '{"Event":"SparkListenerApplicationStart","App Name":"nightly","App ID":"app-1","Timestamp":1}',
+        '{"Event":"SparkListenerExecutorAdded","Timestamp":2,"Executor ID":"1","Executor Info":{"Host":"a"}}',
+        '{"Event":"SparkListenerExecutorRemoved","Timestamp":20,"Executor ID":"1","Removed Reason":"Container killed"}',
+        '{"Event":"SparkListenerExecutorRemoved","Timestamp":25,"Executor ID":"2",'
+        '"Removed Reason":"Executor killed by driver."}',
+        end % '{"Reason":"ExecutorLostFailure","Executor ID":"1","Loss Reason":"gone"}',
+        end % '{"Reason":"FetchFailed","Block Manager Address":{"Executor ID":"1","Host":"a","Port":1}}',
+        '{"Event":"SparkListenerStageSubmitted","Stage Info":{"Stage ID":1,"Stage Attempt ID":1,"Number of Tasks":4}}',
+        '{"Event":"SparkListenerTaskEnd","Stage ID":']
+    (tmp_path / "app-1.inprogress").write_text("\n".join(lines))
+    events = read_executor_events(spark, str(tmp_path))
+    assert [tuple(r) for r in runhealth.executor_loss_impact(events).collect()] == [
+        ("app-1", "nightly", 1, 1, 1, 1, 4)]
+    found = runhealth.tasks_at_executor_loss(events).select("lost_ms", "task_id", "on_lost_executor")
+    assert [tuple(r) for r in found.collect()] == [(20, 7, True)] * 2
+    assert read_event_logs(spark, str(tmp_path)).count() == events.count() == 7
+    assert [(r.line_no, r.text) for r in cut_off_lines(spark, str(tmp_path)).collect()] == [(8, lines[7])]
