@@ -11,7 +11,6 @@ from salescope.operators.enrich import bounded_broadcast
 from salescope.session import materialize
 
 # Categories that are broadcast at most.
-MAX_CATEGORIES = 100_000
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -222,7 +221,7 @@ def amount_outliers(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
     mad = counts.join(med, "category").groupBy("category").agg(
         F.first("median_amount").alias("median_amount"),
         F.percentile(distance, 0.5, F.col("_n")).alias("mad"))
-    usual = bounded_broadcast(materialize(mad.filter("mad > 0")), MAX_CATEGORIES)
+    usual = bounded_broadcast(materialize(mad.filter("mad > 0")))
     out = rows.join(usual, "category").withColumn("_dev", distance).filter(
         F.col("_dev") > threshold * F.col("mad"))
     return out.select("transaction_id", "category", "amount", "median_amount", "mad",

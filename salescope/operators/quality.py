@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, functions as F
 from pyspark.errors import AnalysisException
@@ -327,30 +329,27 @@ def reconcile(source: DataFrame, reports: dict[str, tuple[DataFrame, str]],
 # --------------------------------------------------------------- record flow
 
 
-def record_flow(en: DataFrame, ranked_groups: DataFrame, n: int = 20,
+def record_flow(en: DataFrame, groups: DataFrame, top: DataFrame,
                 keys: Sequence[str] = ("category", "product_id", "country")) -> DataFrame:
     """Label each enriched row with the first leaderboard step that drops it:
     no_category, not_positive, small_group, below_top_n, or kept.
 
-    ``ranked_groups`` holds the groups that pass the size filter, with
-    their revenue_rank before the limit.  Surviving rows join back to their
-    group NULL-safely; a hot group is handled by Spark's adaptive skew join
-    rather than by a per-group window.
+    ``groups`` holds the groups that pass the size filter and ``top`` those on the
+    leaderboard.  Surviving rows join back to their group NULL-safely; a hot group is
+    handled by Spark's adaptive skew join rather than by a per-group window.
     """
-    groups = ranked_groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "revenue_rank")
-    cond = None
-    for k in keys:
-        c = en[k].eqNullSafe(groups[f"_g_{k}"])
-        cond = c if cond is None else cond & c
+    marked = (groups.select(*keys, F.lit(False).alias("_top"))
+              .union(top.select(*keys, F.lit(True))).groupBy(*keys).agg(F.bool_or("_top").alias("_top"))
+              .select(*[F.col(k).alias(f"_g_{k}") for k in keys], "_top"))
     valid = en["category"].isNotNull() & (en["amount"] > 0)
-    joined = en.join(groups, cond & valid, "left")
+    same = reduce(and_, [en[k].eqNullSafe(marked[f"_g_{k}"]) for k in keys], valid)
     outcome = (F.when(F.col("category").isNull(), "no_category")
                 .when(~F.coalesce(F.col("amount") > 0, F.lit(False)), "not_positive")
-                .when(F.col("revenue_rank").isNull(), "small_group")
-                .when(F.col("revenue_rank") > n, "below_top_n")
+                .when(F.col("_top").isNull(), "small_group")
+                .when(~F.col("_top"), "below_top_n")
                 .otherwise("kept"))
-    return joined.select("transaction_id", "customer_id", "category", "product_id", "country",
-                         outcome.alias("outcome"))
+    return en.join(marked, same, "left").select(
+        "transaction_id", "customer_id", "category", "product_id", "country", outcome.alias("outcome"))
 
 
 # ------------------------------------------------------------------ alerts

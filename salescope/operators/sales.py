@@ -84,6 +84,13 @@ def leaderboard_input(en: DataFrame) -> DataFrame:
     return positive(require(en, "category"), "amount")
 
 
+def leading_groups(stats: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` groups of each category by revenue, then product_id and country
+    (NULLs last)."""
+    return top_n(stats, "category", "total_revenue", n,
+                 ties=(F.col("product_id").asc_nulls_last(), F.col("country").asc_nulls_last()))
+
+
 def product_leaderboard(en: DataFrame, min_units: int = 3, n: int = 20) -> DataFrame:
     """Top ``n`` (category, product_id, country) groups by revenue in each
     category, among groups with at least ``min_units`` valid rows.
@@ -94,10 +101,7 @@ def product_leaderboard(en: DataFrame, min_units: int = 3, n: int = 20) -> DataF
     last); keep the first ``n``; order the report.
     """
     stats = min_support(sales_stats(leaderboard_input(en)), min_units)
-    ranked = top_n(stats, "category", "total_revenue", n,
-                   ties=(F.col("product_id").asc_nulls_last(),
-                         F.col("country").asc_nulls_last()))
-    return order_report(ranked)
+    return order_report(leading_groups(stats, n))
 
 
 def amount_report(en: DataFrame, keys: Sequence[str], count_name: str = "transactions",

@@ -31,7 +31,8 @@ def write_report_set(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     recomputing the join, and a lost executor costs a re-read rather than
     the whole lineage.  Returns one manifest row per output.
     """
-    first = write_reports(spark, {"enriched_transactions": inputs.enriched(spark, data_dir)}, root)
+    first = write_reports(spark, {
+        "enriched_transactions": inputs.enriched(spark, data_dir, broadcast=True)}, root)
     en = spark.read.parquet(f"{root.rstrip('/')}/enriched_transactions")
     rest = write_reports(spark, {name: build(en) for name, build in REPORTS.items()}, root)
     return first.unionByName(rest)

@@ -29,9 +29,10 @@ def cleaned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_customers(customers(spark, data_dir))
 
 
-def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched view: cleaned purchases left-joined to customer attributes."""
-    return enrich(cleaned(spark, data_dir), cleaned_customers(spark, data_dir))
+def enriched(spark: SparkSession, data_dir: str, broadcast: bool = False) -> DataFrame:
+    """The enriched view: cleaned purchases left-joined to customer attributes.  With
+    ``broadcast``, the customers go to every task if they are measured to be small enough."""
+    return enrich(cleaned(spark, data_dir), cleaned_customers(spark, data_dir), broadcast=broadcast)
 
 
 def listener_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,14 @@ from salescope.session import materialize, output_dir
 from salescope.sources.feeds import load_table
 from salescope.sources.sinks import write_parquet
 
+# What the leaderboard and the counts of its steps read of the enriched view.
+LEADERBOARD_COLUMNS = ("transaction_id", "customer_id", *sales.LEADERBOARD_KEYS, "amount")
+
 
 def flagship_steps(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
     """The eight steps of the leaderboard job as (name, rows after the step)."""
     raw = load_table(spark, data_dir, "purchase_feed")
-    en = materialize(inputs.enriched(spark, data_dir))
+    en = materialize(inputs.enriched(spark, data_dir).select(*LEADERBOARD_COLUMNS))
     # The enriched view holds every cleaned purchase at least once, and each
     # cleaned purchase has its own transaction id (NULL ids share one row).
     clean = en.select("transaction_id").distinct()
@@ -98,7 +101,8 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue total of each report against the enriched source total."""
-    en = materialize(inputs.enriched(spark, data_dir))
+    en = materialize(inputs.enriched(spark, data_dir).select(
+        *LEADERBOARD_COLUMNS, "segment", "transaction_type", "transaction_date", "email_domain"))
     reports = {
         "customer_aggregations": (sales.by_customer(en), "total_amount"),
         "category_aggregations": (sales.by_category(en), "revenue"),
@@ -113,12 +117,9 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enriched row labelled with the leaderboard step that drops it."""
-    en = materialize(inputs.enriched(spark, data_dir))
-    ranked = sales.rank_within(
-        sales.min_support(sales.sales_stats(sales.leaderboard_input(en))), "category",
-        "total_revenue", ties=(F.col("product_id").asc_nulls_last(),
-                               F.col("country").asc_nulls_last()))
-    return q.record_flow(en, ranked)
+    en = materialize(inputs.enriched(spark, data_dir).select(*LEADERBOARD_COLUMNS))
+    groups = materialize(sales.min_support(sales.sales_stats(sales.leaderboard_input(en))))
+    return q.record_flow(en, groups, sales.leading_groups(groups))
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

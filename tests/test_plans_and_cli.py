@@ -37,7 +37,7 @@ def test_forced_broadcast_is_checked_and_used(spark, sf01):
     assert "BroadcastHashJoin" in en._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
     big = enrich(inputs.cleaned(spark, sf01), clean_customers(inputs.customers(spark, sf01)),
-                 broadcast=True, max_broadcast_rows=10)
+                 broadcast=True, max_broadcast_bytes=1000)
     assert big.count() == en.count()
 
 
