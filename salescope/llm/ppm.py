@@ -4,16 +4,17 @@ The model is a trie of byte contexts with the bytes that followed each.  A byte
 is predicted from the longest known context; a context in which it never
 followed gives an escape, with a probability estimated from how many different
 bytes it has seen, and the next shorter context predicts instead, leaving out
-the bytes that the longer one would have predicted.  All of this is worked out
-for every trie node beforehand, so that scoring a text is a few table lookups
-for each byte.
+the bytes that the longer one would have predicted.
+
+A byte and the few before it settle its probability.  The trie is a table that Spark
+builds and joins, so it may hold any number of contexts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from salescope.llm import wordscan
 
@@ -85,56 +86,54 @@ def symbols(data: np.ndarray, at: np.ndarray, order: int) -> tuple[np.ndarray, n
     return keys, bounds
 
 
-@dataclass
-class ByteModel:
-    """Log10 probabilities of (context, byte) nodes and of escapes, by order."""
-
-    nodes: list[Table]
-    escapes: list[Table]
-
-    def score(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The log10 probability of every text, its end included."""
-        order = len(self.nodes) - 1
-        keys, bounds = symbols(data, at, max(order, 0))
-        total = np.zeros(len(keys) + 1)
-        logs = total[1:]
-        left = np.arange(len(keys))
-        for k in range(order, -1, -1):
-            own = keys[left] & np.uint64((1 << 8 * (k + 1)) - 1)
-            found = self.nodes[k].get(own)
-            missing = np.isnan(found)
-            logs[left[~missing]] += found[~missing]
-            left = left[missing]
-            logs[left] += np.nan_to_num(self.escapes[k].get(own[missing] >> np.uint64(8)))
-        logs[left] -= np.log10(256)
-        np.cumsum(logs, out=logs)
-        return total[bounds[1:]] - total[bounds[:-1]]
-
-
-def build(counts: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
-    """The model of (keys, counts) of each order from 0.  A node's shorter
-    forms must be there too; missing rare nodes count as escapes."""
-    nodes, escapes = [], []
-    shorter = None
-    for order, (keys, n) in enumerate(counts):
-        by = np.argsort(keys)
-        keys, n = keys[by].astype(np.uint64), n[by].astype(float)
-        if not len(keys):
-            break
-        contexts, which = np.unique(keys >> np.uint64(8), return_inverse=True)
-        seen = np.bincount(which, n)
-        if shorter is None:
-            below = np.full(len(keys), 1 / 256)
-        else:
-            known, chance, times = shorter
-            below = chance[np.searchsorted(known, keys & np.uint64((1 << 8 * order) - 1))]
-            at = np.minimum(np.searchsorted(known, contexts), len(known) - 1)
-            seen = np.where(known[at] == contexts, np.maximum(seen, times[at]), seen)
-        chance = (n - DISCOUNT) / seen[which]
-        escape = 1 - np.bincount(which, chance)
-        rest = np.maximum(1 - np.bincount(which, below), 1e-9)
-        nodes.append(Table(keys, np.log10(chance).astype(np.float32)))
-        escapes.append(Table(contexts, np.log10(
-            np.maximum(escape, 1e-12) / rest).astype(np.float32)))
-        shorter = keys, chance, n
-    return ByteModel(nodes, escapes)
+def chances(counts: DataFrame) -> DataFrame:
+    """The trie's nodes with the share of their context that each takes: (kind, key, n,
+    chance), from the counts (key, n) of its longest nodes under their order ``kind``.
+
+    A key holds a byte and, above it, the ``kind`` bytes before it.
+    """
+    shorter = F.explode(F.transform(
+        F.sequence(F.lit(0), "kind"), lambda k: F.struct(k.alias("kind"), _last_bytes("key", k + 1).alias("key"))))
+    nodes = counts.select(shorter.alias("node"), "n").groupBy("node.kind", "node.key").agg(F.sum("n").alias("n"))
+    context = F.expr("shiftrightunsigned(key, 8)")
+    seen = nodes.groupBy("kind", context.alias("context")).agg(F.sum("n").alias("seen"))
+    return nodes.withColumn("context", context).join(seen, ["kind", "context"]).select(
+        "kind", "key", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("chance"))
+
+
+def _last_bytes(key: str, n: Column) -> Column:
+    return F.col(key).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), n * 8) - 1)
+
+
+def _escapes(nodes: DataFrame) -> DataFrame:
+    """Log10 of the escape of every context (kind, context): what it leaves for other
+    bytes, over the share that the next shorter context gives to those."""
+    shorter = nodes.select((F.col("kind") + 1).alias("kind"), F.col("key").alias("short"),
+                           F.col("chance").alias("below"))
+    children = nodes.select("kind", F.expr("shiftrightunsigned(key, 8)").alias("context"), "chance",
+                            _last_bytes("key", F.col("kind")).alias("short"))
+    left = children.join(shorter, ["kind", "short"], "left").groupBy("kind", "context").agg(
+        F.greatest(1 - F.sum("chance"), F.lit(1e-12)).alias("escape"),
+        F.greatest(1 - F.sum(F.coalesce("below", F.lit(1 / 256))), F.lit(1e-9)).alias("rest"))
+    return left.select("kind", "context", F.log10(F.col("escape") / F.col("rest")).alias("escape"))
+
+
+def escaped(keys: DataFrame, nodes: DataFrame, order: int) -> DataFrame:
+    """Log10 probabilities (key, log) of distinct keys of ``order`` that are no nodes.
+
+    Their longest known form predicts, after the escapes from all longer contexts.  A byte
+    that was never seen at all is one of 256.
+    """
+    kinds = F.explode(F.sequence(F.lit(0), F.lit(order))).alias("kind")
+    forms = keys.select("key", kinds).withColumn("form", _last_bytes("key", F.col("kind") + 1))
+    known = nodes.select("kind", F.col("key").alias("form"), F.log10("chance").alias("chance"))
+    steps = (forms.withColumn("context", F.expr("shiftrightunsigned(form, 8)"))
+             .join(known, ["kind", "form"], "left").join(_escapes(nodes), ["kind", "context"], "left"))
+    # At most one step for each order.
+    gathered = steps.groupBy("key").agg(
+        F.max(F.when(F.col("chance").isNotNull(), F.struct("kind", "chance"))).alias("best"),
+        F.collect_list(F.struct("kind", F.coalesce("escape", F.lit(0.0)).alias("escape"))).alias("steps"))
+    longest = F.coalesce("best.kind", F.lit(-1))
+    passed = F.aggregate("steps", F.lit(0.0), lambda total, step: total + F.when(
+        step["kind"] > longest, step["escape"]).otherwise(0.0))
+    return gathered.select("key", (passed + F.coalesce("best.chance", F.lit(-float(np.log10(256))))).alias("log"))

@@ -216,44 +216,6 @@ def test_base_scores_equal_brute_force(spark):
         assert row.score < 0
 
 
-def test_byte_model_is_a_distribution():
-    import numpy as np
-    from salescope.llm import ppm
-    text = np.frombuffer(b"abracadabra abracadabra", np.uint8)
-    keys, _ = ppm.symbols(text, np.array([0, len(text)]), 2)
-    model = ppm.build([np.unique(keys & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True)
-                       for k in range(3)])
-    for before in (b"", b"ab", b"zz", b"br"):
-        head = model.score(np.frombuffer(before, np.uint8), np.array([0, len(before)]))
-        # Every possible next byte, or the end, in turn.
-        end = 10 ** head[0]
-        total = 0.0
-        for byte in range(255):
-            data = np.frombuffer(before + bytes([byte]), np.uint8)
-            if 65 <= byte <= 90:
-                continue  # counted as lower case
-            keys, _ = ppm.symbols(data, np.array([0, len(data)]), 2)
-            total += 10 ** (model.score(data, np.array([0, len(data)]))[0]
-                            - _last(model, data))
-        prefix = 10 ** (head[0] - _last(model, np.frombuffer(before, np.uint8)))
-        assert 0.85 <= (total + end) / prefix <= 1.001
-
-
-def _last(model, data):
-    """Log probability of the end after ``data``."""
-    import numpy as np
-    from salescope.llm import ppm
-    keys, _ = ppm.symbols(data, np.array([0, len(data)]), 2)
-    key, log = keys[-1:], 0.0
-    for k in (2, 1, 0):
-        own = key & np.uint64((1 << 8 * (k + 1)) - 1)
-        found = model.nodes[k].get(own)[0]
-        if not np.isnan(found):
-            return log + found
-        log += np.nan_to_num(model.escapes[k].get(own >> np.uint64(8)))[0]
-    return log - math.log10(256)
-
-
 def test_measures_equal_brute_force(spark):
     rng = random.Random(7)
     texts = ODD_TEXTS + ["".join(rng.choices(["a ", "b ", "c\n", "# ", "dd "], k=60))
