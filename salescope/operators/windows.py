@@ -10,13 +10,12 @@ before needs something carried over: a sum, or a summary of the values so far.
 
 from __future__ import annotations
 
-from heapq import heapify, heappop, heappush
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import StructType
 
 from salescope.functions import money
@@ -25,15 +24,27 @@ from salescope.session import materialize
 SLICE = "_slice"
 # Values kept of each slice of a history: ranks are off by 1 in this many at most.
 SUMMARY = 2000
+SLICE_ROWS = 500_000
+LEAST_SLICES = 16
 
 
-def sliced(rows: DataFrame, by: str, order: str, slices: int | None) -> DataFrame:
+def slices_for(rows: int) -> int:
+    """How many slices to cut about ``rows`` rows into: few enough that one fits in a
+    task's memory, and at least a handful so that small tables use several cores."""
+    return max(LEAST_SLICES, ceil(rows / SLICE_ROWS))
+
+
+def sliced(rows: DataFrame, by: str, order: str, slices: int | None,
+           ties: Column | None = None) -> DataFrame:
     """``rows`` with the number of their slice in the order of ``by`` and
-    ``order``, NULLs first.  Rows equal in both share a slice.  Stored, because
-    Spark samples the borders anew whenever the exchange runs."""
+    ``order``, NULLs first.  Rows equal in both share a slice, unless ``ties`` orders
+    them further.  Stored, because Spark samples the borders anew whenever the exchange
+    runs."""
     keys = [F.col(by).asc_nulls_first(), F.col(order).asc_nulls_first()]
+    if ties is not None:
+        rows, keys = rows.withColumn("_tie", ties), [*keys, F.col("_tie").asc_nulls_first()]
     ranged = rows.repartitionByRange(slices, *keys) if slices else rows.repartitionByRange(*keys)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    return materialize(ranged.drop("_tie").withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_total(en: DataFrame, by: str = "customer_id", order: str = "transaction_date",
@@ -44,8 +55,16 @@ def running_total(en: DataFrame, by: str = "customer_id", order: str = "transact
     rounded to cents.  Rows with equal times share one total; NULL times
     come first, so their total covers the key's NULL-time rows only.
     NULL when no value is counted.  Spark chooses the number of ``slices``
-    unless it is given."""
-    rows = sliced(en, by, order, slices)
+    unless it is given; ``slices_for`` says how many suit a number of rows.
+
+    A key's NULL-time rows may fill many slices.  Their sum is then taken first."""
+    undated = F.col(order).isNull()
+    rows = sliced(en, by, order, slices, F.when(undated, F.xxhash64(*en.columns)))
+    # Only keys in several slices, of which there are fewer than slices.
+    start = (rows.where(undated).groupBy(F.col(by).alias("_key"), SLICE).agg(F.sum(value).alias("_sum"))
+                 .groupBy(F.col("_key").alias("_from")).agg(
+                     F.sum("_sum").alias("_undated"), F.count(F.lit(1)).alias("_slices"))
+                 .where("_slices > 1").drop("_slices"))
     earlier = Window.partitionBy("_key").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
     carried = (rows.groupBy(F.col(by).alias("_key"), F.col(SLICE).alias("_into"))
                    .agg(F.sum(value).alias("_sum"))
@@ -57,41 +76,32 @@ def running_total(en: DataFrame, by: str = "customer_id", order: str = "transact
     # At most one key goes on into each slice, so this side has no more rows than slices.
     joined = rows.join(F.broadcast(carried), (F.col(SLICE) == F.col("_into"))
                        & F.col(by).eqNullSafe(F.col("_key")), "left")
-    total = F.when(F.col("_before").isNull(), F.col("_within")).otherwise(
-        F.col("_before") + F.coalesce("_within", F.lit(0.0)))
+    joined = joined.join(F.broadcast(start), undated & F.col(by).eqNullSafe(F.col("_from")), "left")
+    total = (F.when(F.col("_from").isNotNull() | F.col("_undated").isNotNull(), F.col("_undated"))
+              .when(F.col("_before").isNull(), F.col("_within"))
+              .otherwise(F.col("_before") + F.coalesce("_within", F.lit(0.0))))
     return joined.select(*en.columns, money(total).alias(name))
 
 
-def _running_ranks(codes: list[int], weights: np.ndarray, p: float) -> list[int]:
-    """After each of ``codes``, the code of rank ceil(p * n) among all n so far;
-    ``weights`` says how often each code occurred before.
-
-    Codes up to the answer are in one heap and the others in a second, each once
-    with its count, so a step moves few codes."""
-    count = weights.tolist()
-    high = np.flatnonzero(weights).tolist()
-    heapify(high)
-    low: list[int] = []  # negated, so that the greatest comes first
-    n, below, answers = int(weights.sum()), 0, []  # below: values in ``low``
-    for code in codes:
-        n += 1
-        count[code] += 1
-        if low and code <= -low[0]:
-            below += 1
-            if count[code] == 1:
-                heappush(low, -code)
-        elif count[code] == 1:
-            heappush(high, code)
-        rank = ceil(round(p * n, 6))
-        while below < rank:
-            moved = heappop(high)
-            heappush(low, -moved)
-            below += count[moved]
-        while below - count[-low[0]] >= rank:
-            moved = -heappop(low)
-            heappush(high, moved)
-            below -= count[moved]
-        answers.append(-low[0])
+def _quantiles(codes: np.ndarray, weights: np.ndarray, begins: np.ndarray, ends: np.ndarray,
+               ranks: np.ndarray) -> np.ndarray:
+    """For each range begin..end of ``codes``, the least code at which the weights of the
+    codes up to it reach the rank.
+
+    All ranges descend together through a wavelet matrix: from the highest bit down, codes
+    are split by that bit, in order, and each range follows the side that holds its rank.
+    """
+    answers = np.zeros(len(begins), np.int64)
+    for bit in reversed(range(int(codes.max(initial=0)).bit_length())):
+        low = (codes >> bit) & 1 == 0
+        lows = np.concatenate([[0], np.cumsum(low)])
+        heavy = np.concatenate([[0], np.cumsum(np.where(low, weights, 0))])
+        inside = heavy[ends] - heavy[begins]
+        high = ranks > inside
+        ranks = np.where(high, ranks - inside, ranks)
+        begins, ends = (np.where(high, lows[-1] + at - lows[at], lows[at]) for at in (begins, ends))
+        answers = 2 * answers + high
+        codes, weights = (np.concatenate([x[low], x[~low]]) for x in (codes, weights))
     return answers
 
 
@@ -110,34 +120,28 @@ def _percentiles(p: float, by: str, order: str, value: str, name: str):
         rows = rows.take(pc.sort_indices(rows, [(by, "ascending"), (order, "ascending")],
                                          null_placement="at_start"))
         known = rows[value].is_valid().to_numpy()
-        values = rows[value].to_numpy()
         new_key = _changes(rows[by])
-        starts = np.flatnonzero(new_key)
-        # Rows of one key and time share the result of the last of them.
+        # Rows of one key and time share a result, that of all values up to the last of them.
         firsts = np.flatnonzero(new_key | _changes(rows[order]))
-        peers = np.append(firsts[1:], len(rows)) - 1
-        result, some = np.zeros(len(rows)), np.zeros(len(rows), bool)
-        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(rows)]):
-            before, weights = np.zeros(0), np.zeros(0, np.int64)
-            if start == 0 and len(carried):  # the first key is the one that goes on
-                before, weights = carried["point"].to_numpy(), carried["weight"].to_numpy()
-            here = known[start:end]
-            # np.unique sorts NaN last and counts all NaN as one value.
-            distinct, codes = np.unique(np.concatenate([before, values[start:end][here]]),
-                                        return_inverse=True)
-            seen = np.zeros(len(distinct), np.int64)
-            np.add.at(seen, codes[:len(before)], weights)
-            so_far = np.cumsum(here)
-            answers = _running_ranks(codes[len(before):].tolist(), seen, p)
-            if len(before):  # rows before the first value here have the carried result
-                ranks = np.searchsorted(np.cumsum(seen), ceil(round(p * int(seen.sum()), 6)))
-                answers, so_far = [int(ranks), *answers], so_far + 1
-            if answers:
-                result[start:end] = distinct[np.array(answers)[np.maximum(so_far - 1, 0)]]
-                some[start:end] = so_far > 0
-        last = np.repeat(peers, np.diff(np.append(firsts, len(rows))))
+        after = np.append(firsts[1:], len(rows))
+        starts = np.maximum.accumulate(np.where(new_key, np.arange(len(rows)), 0))[firsts]
+        # What is carried in belongs to the first key and comes before its rows.
+        before = carried["point"].to_numpy()
+        seen = np.concatenate([[0], np.cumsum(known)]) + len(before)
+        begins, ends = np.where(starts == 0, 0, seen[starts]), seen[after]
+        # np.unique sorts NaN last and counts all NaN as one value.
+        distinct, codes = np.unique(np.concatenate([before, rows[value].to_numpy()[known]]),
+                                    return_inverse=True)
+        weights = np.concatenate([carried["weight"].to_numpy(), np.ones(int(known.sum()), np.int64)])
+        total = np.concatenate([[0], np.cumsum(weights)])
+        n = total[ends] - total[begins]
+        some = n > 0
+        result = np.zeros(len(firsts))
+        result[some] = distinct[_quantiles(codes, weights, begins[some], ends[some],
+                                           np.ceil(np.round(p * n[some], 6)).astype(np.int64))]
+        which = np.repeat(np.arange(len(firsts)), after - firsts)
         return rows.drop_columns([SLICE]).append_column(
-            name, pa.array(result[last], pa.float64(), mask=~some[last], from_pandas=False))
+            name, pa.array(result[which], pa.float64(), mask=~some[which], from_pandas=False))
     return run
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import asof
+from salescope.operators.windows import slices_for
 from salescope.sources.feeds import load_table, spread
 
 
 def preceding_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each user did just before every event."""
-    return asof.preceding_events(spread(load_table(spark, data_dir, "events")))
+    events = load_table(spark, data_dir, "events")
+    return asof.preceding_events(spread(events), slices_for(events.count()))

@@ -7,22 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.operators import customers as ops
 from salescope.operators.windows import running_percentile as _running_percentile
 from salescope.operators.windows import running_total as _running_total
+from salescope.operators.windows import slices_for
 from salescope.plans import inputs
 from salescope.session import materialize
+from salescope.sources.feeds import load_table
 
 _RUNNING_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "amount")
 
 
+def _slices(spark: SparkSession, data_dir: str) -> int:
+    """Slices for the enriched view, by the rows of the purchase feed: Parquet files say
+    theirs without a scan."""
+    return slices_for(load_table(spark, data_dir, "purchase_feed").count())
+
+
 def running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative spend of each customer over time, on every enriched row."""
     en = inputs.enriched(spark, data_dir).select(*_RUNNING_COLUMNS)
-    return _running_total(en)
+    return _running_total(en, slices=_slices(spark, data_dir))
 
 
 def running_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running 90th percentile of each customer's amounts, on every enriched row."""
     en = inputs.enriched(spark, data_dir).select(*_RUNNING_COLUMNS)
-    return _running_percentile(en)
+    return _running_percentile(en, slices=_slices(spark, data_dir))
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

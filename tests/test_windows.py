@@ -82,3 +82,16 @@ def test_running_percentile_of_one_long_history(spark):
         rank = int((amounts[:i + 1] <= got["percentile_90"][i]).sum())
         off = abs(rank - math.ceil(round(0.9 * (i + 1), 6)))
         assert off <= (0 if i < 2000 else math.ceil(0.001 * (i + 1)))
+
+
+def test_undated_rows_of_one_customer_fill_many_slices(spark):
+    # made-up purchases: most of one customer's have no date
+    rows = spark.range(4000).select(
+        F.when(F.col("id") % 9 == 0, "B").otherwise("A").alias("customer_id"),
+        F.when(F.col("id") >= 3600, F.timestamp_seconds("id")).alias("transaction_date"),
+        F.lit(1.0).alias("amount"), "id")
+    got = running_total(rows, slices=12)
+    undated = got.where("transaction_date is null").groupBy("customer_id").agg(
+        F.min("running_total"), F.max("running_total"), F.count("*"))
+    assert {tuple(r) for r in undated.collect()} == {("A", 3200, 3200, 3200), ("B", 400, 400, 400)}
+    assert got.agg(F.max("running_total")).first()[0] == rows.where("customer_id = 'A'").count()
