@@ -241,14 +241,15 @@ def _crowded_links(docs: DataFrame, distinct: DataFrame, groups: DataFrame, widt
         .where((F.col("n") > NEIGHBOURS + 1) & (F.col("least") < F.col("most")))
         .select("region"), "crowded")
     members = stage(members.join(crowded, "region", "left_semi"), "crowded-members")
-    matched = stage(_cells(members).groupBy(*cell).applyInArrow(
+    # Dealt by cell: the joins before leave all cells of a region in one task.
+    matched = stage(_cells(members).repartition(*cell).groupBy(*cell).applyInArrow(
         _candidates(least), "region long, doc_id long").distinct(), "matched")
     if matched.isEmpty():
         return None
     members = stage(members.join(matched, ["region", "doc_id"], "left_semi"), "matched-members")
     places = stage(matched.groupBy("doc_id").agg(F.collect_set("region").alias("regions")), "places")
     texts = stage(docs.join(places, "doc_id"), "matched-texts")
-    return _cells(members).join(texts, "doc_id").groupBy(*cell).applyInArrow(
+    return _cells(members).join(texts, "doc_id").repartition(*cell).groupBy(*cell).applyInArrow(
         _compare(width, percent, least), "a long, b long")
 
 

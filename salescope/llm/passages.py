@@ -29,9 +29,11 @@ LEAST_WORDS = 50
 LEAST_PART = 20
 LEAST_MATCH = 0.8
 GAP_COST = 0.1
-_AROUND = 16  # words kept on either side of a seed, 4 bits each
-_NONE = 15
-_PLACES = np.arange(_AROUND, dtype=np.uint64) * np.uint64(4)
+# Equal words that must follow a changed one for a match to go on.
+CHANGE_COST = 2
+_AROUND = 21  # words kept on either side of a seed, 3 bits each
+_NONE = 7
+_PLACES = np.arange(_AROUND, dtype=np.uint64) * np.uint64(3)
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -67,13 +69,13 @@ def seed_places(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def _around(hashes: np.ndarray, places: np.ndarray, low: np.ndarray, high: np.ndarray,
             step: int) -> np.ndarray:
-    """Four bits of each of the words next to ``places``, the nearest lowest."""
+    """Three bits of each of the words next to ``places``, the nearest lowest."""
     kept = np.zeros(len(places), np.uint64)
     for i in range(_AROUND):
         place = places + step * i
         inside = (place >= low) & (place < high)
         word = hashes[np.clip(place, 0, len(hashes) - 1)] % np.uint64(_NONE)
-        kept |= np.where(inside, word, np.uint64(_NONE)) << np.uint64(4 * i)
+        kept |= np.where(inside, word, np.uint64(_NONE)) << np.uint64(3 * i)
     return kept.view(np.int64)
 
 
@@ -138,11 +140,23 @@ def chain(fragments: np.ndarray) -> list[list[int]]:
 
 def _equal(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """Which of the words around two seeds are equal (rows by places)."""
-    first = one.view(np.uint64)[:, None] >> _PLACES & np.uint64(15)
-    second = two.view(np.uint64)[:, None] >> _PLACES & np.uint64(15)
+    first = one.view(np.uint64)[:, None] >> _PLACES & np.uint64(_NONE)
+    second = two.view(np.uint64)[:, None] >> _PLACES & np.uint64(_NONE)
     return (first == second) & (first != _NONE)
 
 
+def _reach(equal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far a match goes on past its seed, and the equal words on the way.
+
+    It ends where equal words outweigh changed ones most, so it crosses a changed word if
+    enough equal ones follow, and never ends on one.
+    """
+    gain = np.cumsum(np.where(equal, 1, -CHANGE_COST), 1)
+    far = np.where(gain.max(1) > 0, gain.argmax(1) + 1, 0)
+    counts = np.concatenate([np.zeros((len(equal), 1), int), np.cumsum(equal, 1)], 1)
+    return far, counts[np.arange(len(equal)), far]
+
+
 def align(m: dict[str, np.ndarray]) -> Iterator[tuple[int, int, int, int, int, int]]:
     """Aligned parts (doc_id, first word, end, matched words, other document,
     its first word) from matches in order of doc_id, other and word."""
@@ -159,8 +173,7 @@ def align(m: dict[str, np.ndarray]) -> Iterator[tuple[int, int, int, int, int, i
     # Matched words of a fragment: its seeds, and equal words between them.
     gain = np.concatenate([[0], np.where(joined, np.minimum(step, SEED) + equal, 0)])
     matched = SEED + np.add.reduceat(gain, first)
-    left = np.where(back[first].all(1), _AROUND, np.argmin(back[first], 1))
-    right = np.where(ahead[last].all(1), _AROUND, np.argmin(ahead[last], 1))
+    (left, before), (right, after) = _reach(back[first]), _reach(ahead[last])
     start, end = m["word"][first], m["word"][last] + SEED
     other_start, other_end = m["other_word"][first], m["other_word"][last] + SEED
     fragments = np.column_stack([start, end, other_start, other_end, matched]).astype(np.int64)
@@ -170,11 +183,11 @@ def align(m: dict[str, np.ndarray]) -> Iterator[tuple[int, int, int, int, int, i
             i, j = a + links[0], a + links[-1]
             begin, stop = int(start[i] - left[i]), int(end[j] + right[j])
             # The words between two fragments are aligned from both sides.
-            words = int(left[i] + right[j]) + sum(int(matched[a + k]) for k in links)
+            words = int(before[i] + after[j]) + sum(int(matched[a + k]) for k in links)
             for k, following in zip(links, links[1:]):
                 gap = min(start[a + following] - end[a + k],
                           other_start[a + following] - other_end[a + k])
-                words += int(min(gap, right[a + k] + left[a + following]))
+                words += int(min(gap, after[a + k] + before[a + following]))
             if stop - begin >= LEAST_PART and words >= LEAST_MATCH * (stop - begin):
                 yield (int(m["doc_id"][first[i]]), begin, stop, min(words, stop - begin),
                        int(m["other"][first[i]]), int(other_start[i] - left[i]))
