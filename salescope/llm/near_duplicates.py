@@ -15,9 +15,11 @@ or through others form one component.  Documents with equal shingle sets are
 compared once, through the one with the smallest id.
 
 A region, the documents that share the least depth, may hold more of them than
-the neighbours reach.  Where such a region still has several components, their
-documents are compared with all others of the region, block by block, so that
-copies of one original find it even if they are not near each other.
+the neighbours reach.  Where such a region still has several components, its
+documents are parted again at full depth, by the labels and by further keys
+of the signature, and compared with all others of the same part, block by
+block.  Copies of one original so find it even if they are not near each other,
+while documents that merely share a template rarely meet.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm import wordscan
@@ -36,6 +38,8 @@ TREES = 16
 DEPTH = 6
 LEAST_DEPTH = 3
 NEIGHBOURS = 8
+# Keys by which the documents of crowded regions are parted.
+PARTS = 3 * TREES
 # Signatures of true links agree in fewer places than the threshold less this
 # about once in ten million pairs.
 SIGNATURE_SLACK = 0.2
@@ -177,7 +181,7 @@ def _compare(width: int, percent: int, least: float):
         if sets:
             region, component = cell["region"][0].as_py(), cell["component"].to_numpy()
             # Regions of a lower number, where a pair that shares them is compared.
-            lower = np.full((len(sets), TREES), region)
+            lower = np.full((len(sets), PARTS), region)
             for i, regions in enumerate(cell["regions"].to_pylist()):
                 found = [r for r in regions if r < region]
                 lower[i, :len(found)] = found
@@ -222,25 +226,62 @@ def _cells(members: DataFrame) -> DataFrame:
         "doc_id", "component", "digest", "region", "main", "cell.*")
 
 
-def _crowded_links(docs: DataFrame, distinct: DataFrame, groups: DataFrame, width: int,
-                   percent: int) -> DataFrame | None:
-    """Links between components in regions with more documents than neighbours
-    reach; None if no signatures match there.
+def _label(tree: int, depth: int) -> Column:
+    """The first ``depth`` values of a tree's label."""
+    return F.substring("labels", 4 * DEPTH * tree + 1, 4 * depth)
 
-    ``distinct`` has doc_id, n_shingles, digest and regions.  Signatures are
-    compared first, so that only texts with a match are read again.
+
+def _regions() -> Column:
+    """The regions of a document, one in each tree."""
+    return F.array(*[F.xxhash64(F.lit(tree), _label(tree, LEAST_DEPTH)) for tree in range(TREES)])
+
+
+def _parts() -> Column:
+    """What parts crowded regions: every full label, and twice as many keys that take
+    each value from another label.  Few similar documents share none of them: at a
+    similarity of 0.8, about one pair in 20,000."""
+    values = [[F.substring("labels", 4 * (TREES * i + (first + shift * i) % TREES) + 1, 4)
+               for i in range(DEPTH)] for shift in (0, 1) for first in range(TREES)]
+    return F.array(*[F.xxhash64(F.lit(tree), _label(tree, DEPTH)) for tree in range(TREES)],
+                   *[F.xxhash64(F.lit(TREES + i), *key) for i, key in enumerate(values)])
+
+
+def _split(members: DataFrame, least: int) -> DataFrame:
+    """Regions with ``least`` documents or more that are of several components."""
+    return members.groupBy("region").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where((F.col("n") >= least) & (F.col("low") < F.col("high"))).select("region")
+
+
+def crowded_members(distinct: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of regions with more of them than neighbours reach, once for each
+    part (``region``) in which they meet another component.
+
+    ``distinct`` has doc_id, n_shingles, labels and digest; ``groups`` has the
+    components so far.
+    """
+    placed = stage(distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component"), _regions().alias("regions")),
+        "placed")
+    placed = placed.select("doc_id", "component", F.explode("regions").alias("region"))
+    crowded = stage(_split(placed, NEIGHBOURS + 2), "crowded")
+    inside = placed.join(crowded, "region", "left_semi").select("doc_id", "component").distinct()
+    members = stage(distinct.join(inside, "doc_id").select(
+        "doc_id", (F.col("n_shingles") + DOCUMENT_COST).alias("cost"), "digest", "component",
+        _parts().alias("parts")), "crowded-documents")
+    members = members.withColumn("region", F.explode("parts")).drop("parts")
+    met = stage(_split(members.select("region", "component"), 2), "parts")
+    return stage(members.join(met, "region", "left_semi"), "crowded-members")
+
+
+def _crowded_links(docs: DataFrame, members: DataFrame, width: int, percent: int
+                   ) -> DataFrame | None:
+    """Links between the components of ``crowded_members``; None if no signatures match.
+
+    Signatures are compared first, so that only texts with a match are read again.
     """
     least = percent / 100 - SIGNATURE_SLACK
     cell = ["region", "moving_block", "block"]
-    members = stage(distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", (F.col("n_shingles") + DOCUMENT_COST).alias("cost"), "digest",
-        F.coalesce("component", "doc_id").alias("component"), "regions"), "members")
-    members = members.withColumn("region", F.explode("regions")).drop("regions")
-    crowded = stage(members.groupBy("region").agg(
-        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
-        .where((F.col("n") > NEIGHBOURS + 1) & (F.col("least") < F.col("most")))
-        .select("region"), "crowded")
-    members = stage(members.join(crowded, "region", "left_semi"), "crowded-members")
     # Dealt by cell: the joins before leave all cells of a region in one task.
     matched = stage(_cells(members).repartition(*cell).groupBy(*cell).applyInArrow(
         _candidates(least), "region long, doc_id long").distinct(), "matched")
@@ -289,12 +330,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     groups = components(links)
     found = leaders.join(groups, F.col("leader") == F.col("node"), "left").select(
         "set_key", "n_shingles", F.coalesce("component", "leader").alias("found"))
-    regions = F.array(*[F.xxhash64(F.lit(tree), F.expr(
-        f"substring(labels, {4 * DEPTH * tree + 1}, {4 * LEAST_DEPTH})")) for tree in range(TREES)])
-    further = _crowded_links(
-        docs, full.select("doc_id", "n_shingles", "digest", regions.alias("regions")).join(
-            leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi"),
-        groups, width, percent)
+    further = _crowded_links(docs, crowded_members(distinct, groups), width, percent)
     if further is not None:
         found = found.join(components(further), F.col("found") == F.col("node"), "left").select(
             "set_key", "n_shingles", F.coalesce("component", "found").alias("found"))

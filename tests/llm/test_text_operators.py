@@ -278,3 +278,17 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     spread = rows.groupby("text")["shard"].nunique()
     assert spread["hot"] <= 4
     assert (spread.drop("hot") > 1).sum() <= 6  # of 60 groups
+
+
+def test_documents_of_one_template_are_parted(spark):
+    """Made-up letters that share most words, a few of them changed copies of others."""
+    rng = random.Random(12)
+    template = sample_words(12, 100)
+    texts = [" ".join(template + sample_words(1000 + i, 60)) for i in range(600)]
+    for i in range(0, 600, 50):
+        words = texts[i].split()
+        words[rng.randrange(110, 150)] = "changed"
+        texts.append(" ".join(words))
+    found = near_duplicates.near_duplicates(frame(spark, texts), width=5, percent=80).collect()
+    copies = {600 + i // 50: i for i in range(0, 600, 50)}
+    assert {r.doc_id: r.component_id for r in found} == {i: copies.get(i, i) for i in range(len(texts))}
