@@ -145,12 +145,12 @@ def _confirm(width: int, percent: int):
 
 
 def _matches(cell: pa.Table, group: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Each ``moving`` row of a cell with the other rows whose signatures agree
+    """Each ``moving`` row of a cell with the ``standing`` rows whose signatures agree
     with its own and that ``group``, which may change meanwhile, keeps apart."""
     ids = cell["doc_id"].to_numpy()
-    moving, main = (cell[name].to_numpy() for name in ("moving", "main"))
+    moving, standing, main = (cell[name].to_numpy() for name in ("moving", "standing", "main"))
     digest = np.frombuffer(b"".join(cell["digest"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    other = np.flatnonzero(~moving)
+    other = np.flatnonzero(standing)
     for i in np.flatnonzero(moving):
         # Two documents outside the main component meet twice.
         near = other[(group[other] != group[i]) & (main[other] | (ids[other] > ids[i]))]
@@ -160,11 +160,16 @@ def _matches(cell: pa.Table, group: np.ndarray, least: float) -> Iterator[tuple[
 
 
 def _candidates(least: float):
-    """The documents of a cell that match one of another component."""
+    """The documents of a cell that match one of another component which they do not
+    meet in an earlier part too."""
     def run(cell: pa.Table) -> pa.Table:
         found = np.zeros(len(cell), bool)
+        marks = cell["marks"].combine_chunks().flatten().to_numpy().reshape(len(cell), PARTS)
+        earlier = marks[:, :cell["place"][0].as_py()]
         for i, near in _matches(cell, cell["component"].to_numpy(), least):
-            found[i] = found[near] = True
+            near = near[~(earlier[near] == earlier[i]).any(1)]
+            if len(near):
+                found[i] = found[near] = True
         return cell.select(["region", "doc_id"]).filter(pa.array(found))
     return run
 
@@ -215,15 +220,17 @@ def _cells(members: DataFrame) -> DataFrame:
         F.max_by("component", "cost").alias("largest"),
         F.expr(f"sum(cost) div {BLOCK_SHINGLES} + 1").alias("blocks"),
         F.expr(f"(sum(cost) - max(cost)) div {BLOCK_SHINGLES} + 1").alias("moving_blocks"))
-    return members.join(costs, "region").withColumn(
-        "main", F.col("component") == F.col("largest")).withColumn("cell", F.explode(F.expr("""
+    return members.join(costs, "region").withColumns({
+        "main": F.col("component") == F.col("largest"),
+        "own_moving": F.expr("pmod(xxhash64(doc_id), moving_blocks)"),
+        "own": F.expr("pmod(xxhash64(doc_id), blocks)")}).withColumn("cell", F.explode(F.expr("""
             concat(
                 transform(sequence(0, moving_blocks - 1), i -> struct(
-                    i as moving_block, pmod(xxhash64(doc_id), blocks) as block, false as moving)),
-                if(main, array(), transform(sequence(0, blocks - 1), i -> struct(
-                    pmod(xxhash64(doc_id), moving_blocks) as moving_block, i as block,
-                    true as moving))))"""))).select(
-        "doc_id", "component", "digest", "region", "main", "cell.*")
+                    i as moving_block, own as block, true as standing,
+                    not main and i = own_moving as moving)),
+                if(main, array(), transform(filter(sequence(0, blocks - 1), i -> i != own), i -> struct(
+                    own_moving as moving_block, i as block, false as standing, true as moving))))
+            """))).select(*[c for c in members.columns if c != "cost"], "main", "cell.*")
 
 
 def _label(tree: int, depth: int) -> Column:
@@ -236,14 +243,13 @@ def _regions() -> Column:
     return F.array(*[F.xxhash64(F.lit(tree), _label(tree, LEAST_DEPTH)) for tree in range(TREES)])
 
 
-def _parts() -> Column:
+def _parts() -> list[list[Column]]:
     """What parts crowded regions: every full label, and twice as many keys that take
     each value from another label.  Few similar documents share none of them: at a
     similarity of 0.8, about one pair in 20,000."""
-    values = [[F.substring("labels", 4 * (TREES * i + (first + shift * i) % TREES) + 1, 4)
-               for i in range(DEPTH)] for shift in (0, 1) for first in range(TREES)]
-    return F.array(*[F.xxhash64(F.lit(tree), _label(tree, DEPTH)) for tree in range(TREES)],
-                   *[F.xxhash64(F.lit(TREES + i), *key) for i, key in enumerate(values)])
+    return [[_label(tree, DEPTH)] for tree in range(TREES)] + [
+        [F.substring("labels", 4 * (TREES * i + (first + shift * i) % TREES) + 1, 4)
+         for i in range(DEPTH)] for shift in (0, 1) for first in range(TREES)]
 
 
 def _split(members: DataFrame, least: int) -> DataFrame:
@@ -253,25 +259,31 @@ def _split(members: DataFrame, least: int) -> DataFrame:
     ).where((F.col("n") >= least) & (F.col("low") < F.col("high"))).select("region")
 
 
-def crowded_members(distinct: DataFrame, groups: DataFrame) -> DataFrame:
+def crowded_members(signed: DataFrame, leaders: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents of regions with more of them than neighbours reach, once for each
     part (``region``) in which they meet another component.
 
-    ``distinct`` has doc_id, n_shingles, labels and digest; ``groups`` has the
-    components so far.
+    ``signed`` has doc_id, n_shingles, labels and digest, ``leaders`` the documents that
+    stand for all with the same shingles, and ``groups`` the components so far.
     """
-    placed = stage(distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("component"), _regions().alias("regions")),
-        "placed")
+    placed = stage(
+        signed.select("doc_id", _regions().alias("regions"))
+        .join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
+        .join(groups, F.col("doc_id") == F.col("node"), "left")
+        .select("doc_id", F.coalesce("component", "doc_id").alias("component"), "regions"), "placed")
     placed = placed.select("doc_id", "component", F.explode("regions").alias("region"))
     crowded = stage(_split(placed, NEIGHBOURS + 2), "crowded")
-    inside = placed.join(crowded, "region", "left_semi").select("doc_id", "component").distinct()
-    members = stage(distinct.join(inside, "doc_id").select(
+    inside = stage(placed.join(crowded, "region", "left_semi").select("doc_id", "component").distinct(),
+                   "crowded-ids")
+    members = stage(signed.join(inside, "doc_id").select(
         "doc_id", (F.col("n_shingles") + DOCUMENT_COST).alias("cost"), "digest", "component",
-        _parts().alias("parts")), "crowded-documents")
-    members = members.withColumn("region", F.explode("parts")).drop("parts")
-    met = stage(_split(members.select("region", "component"), 2), "parts")
-    return stage(members.join(met, "region", "left_semi"), "crowded-members")
+        F.array(*[F.xxhash64(F.lit(i), *part) for i, part in enumerate(_parts())]).alias("parts"),
+        F.array(*[F.hash(*part) for part in _parts()]).alias("marks")), "crowded-documents")
+    # Signatures join late: most parts hold one document only.
+    parts = members.select("doc_id", "component", F.posexplode("parts").alias("place", "region"))
+    met = parts.join(stage(_split(parts, 2), "parts"), "region", "left_semi")
+    return stage(met.select("region", "place", "doc_id").join(members.drop("parts"), "doc_id"),
+                 "crowded-members")
 
 
 def _crowded_links(docs: DataFrame, members: DataFrame, width: int, percent: int
@@ -287,7 +299,8 @@ def _crowded_links(docs: DataFrame, members: DataFrame, width: int, percent: int
         _candidates(least), "region long, doc_id long").distinct(), "matched")
     if matched.isEmpty():
         return None
-    members = stage(members.join(matched, ["region", "doc_id"], "left_semi"), "matched-members")
+    members = stage(members.drop("place", "marks").join(matched, ["region", "doc_id"], "left_semi"),
+                    "matched-members")
     places = stage(matched.groupBy("doc_id").agg(F.collect_set("region").alias("regions")), "places")
     texts = stage(docs.join(places, "doc_id"), "matched-texts")
     return _cells(members).join(texts, "doc_id").repartition(*cell).groupBy(*cell).applyInArrow(
@@ -330,7 +343,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     groups = components(links)
     found = leaders.join(groups, F.col("leader") == F.col("node"), "left").select(
         "set_key", "n_shingles", F.coalesce("component", "leader").alias("found"))
-    further = _crowded_links(docs, crowded_members(distinct, groups), width, percent)
+    further = _crowded_links(docs, crowded_members(full, leaders, groups), width, percent)
     if further is not None:
         found = found.join(components(further), F.col("found") == F.col("node"), "left").select(
             "set_key", "n_shingles", F.coalesce("component", "found").alias("found"))
