@@ -16,55 +16,61 @@ from salescope.operators.runlog import APP_START, STAGE_KEYS, TASK_END, app_id_f
 IDLE_REMOVAL = "Executor killed by driver."
 
 
-def run_parallelism(tasks: DataFrame, span_ms: int = 600_000) -> DataFrame:
-    """Per run: tasks, the most that ran at one moment, the time with and
-    without a running task, and the mean number running while any did.
-
-    A task runs from its launch up to, but not including, its finish; attempts
-    without both times, or that took no time, are left out.  Starts and
-    finishes are added up per millisecond, and each run is cut into spans of
-    ``span_ms``, so that a long run is counted by many tasks: within a span the
-    number running is known up to the number that ran when the span began, and
-    that is added from the few span rows.
+def _usage(timed: DataFrame, keys: list[str], span_ms: int) -> DataFrame:
+    """Per ``keys``: the most tasks that ran at one moment, and the time with and without
+    a running task between the first launch and the last finish.
+
+    Starts and finishes are added up per millisecond, and the time is cut into spans of
+    ``span_ms``, so that a long run is counted by many tasks: within a span the number
+    running is known up to the number that ran when the span began, and that is added
+    from the few span rows.
     """
-    timed = tasks.where("finish_ms > launch_ms")
-    totals = timed.groupBy("app_id").agg(
-        F.min("app_name").alias("app_name"), F.count(F.lit(1)).alias("tasks"),
-        F.sum(F.col("finish_ms") - F.col("launch_ms")).alias("_task_ms"))
-
-    changes = (timed.select("app_id", F.explode(F.array(
+    changes = (timed.select(*keys, F.explode(F.array(
                         F.struct(F.col("launch_ms").alias("at"), F.lit(1).alias("by")),
                         F.struct(F.col("finish_ms").alias("at"), F.lit(-1).alias("by")))).alias("c"))
-                    .groupBy("app_id", F.col("c.at").alias("at")).agg(F.sum("c.by").alias("by"))
+                    .groupBy(*keys, F.col("c.at").alias("at")).agg(F.sum("c.by").alias("by"))
                     .withColumn("span", F.floor(F.col("at") / span_ms)))
-    in_span = Window.partitionBy("app_id", "span").orderBy("at")
+    in_span = Window.partitionBy(*keys, "span").orderBy("at")
     # Levels relative to the number running when the span began.
     levels = changes.select(
-        "app_id", "span", "at", "by", F.sum("by").over(in_span).alias("level"),
+        *keys, "span", "at", "by", F.sum("by").over(in_span).alias("level"),
         (F.lead("at").over(in_span) - F.col("at")).alias("lasts"))
-    spans = (levels.groupBy("app_id", "span", "level")
+    spans = (levels.groupBy(*keys, "span", "level")
                    .agg(F.sum("lasts").alias("lasts"), F.sum("by").alias("by"),
                         F.min("at").alias("first"), F.max("at").alias("last"))
-                   .groupBy("app_id", "span")
+                   .groupBy(*keys, "span")
                    .agg(F.max("level").alias("highest"), F.min("level").alias("lowest"),
                         F.coalesce(F.min_by("lasts", "level"), F.lit(0)).alias("at_lowest"),
                         F.sum("by").alias("by"),
                         F.min("first").alias("first"), F.max("last").alias("last")))
 
-    run = Window.partitionBy("app_id").orderBy("span")
+    run = Window.partitionBy(*keys).orderBy("span")
     running = F.coalesce(F.sum("by").over(run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     known = spans.withColumns({"before": running, "next": F.lead("first").over(run)})
     idle = (F.when(F.col("before") + F.col("lowest") == 0, F.col("at_lowest")).otherwise(0)
             + F.when(F.col("before") + F.col("by") == 0,
                      F.coalesce(F.col("next") - F.col("last"), F.lit(0))).otherwise(0))
-    per_run = known.groupBy("app_id").agg(
+    whole = F.max("last") - F.min("first")
+    return known.groupBy(*keys).agg(
         F.max(F.col("before") + F.col("highest")).alias("peak_tasks"),
         F.sum(idle).alias("idle_ms"),
-        (F.max("last") - F.min("first")).alias("_whole_ms"))
-    busy = F.col("_whole_ms") - F.col("idle_ms")
-    return totals.join(per_run, "app_id").select(
-        "app_id", "app_name", "tasks", "peak_tasks", busy.alias("busy_ms"), "idle_ms",
-        ratio("_task_ms", busy).alias("mean_tasks"))
+        (whole - F.sum(idle)).alias("busy_ms"))
+
+
+def run_parallelism(tasks: DataFrame, span_ms: int = 600_000) -> DataFrame:
+    """Per run: tasks, the most that ran at one moment, the time with and
+    without a running task, and the mean number running while any did.
+
+    A task runs from its launch up to, but not including, its finish; attempts
+    without both times, or that took no time, are left out.
+    """
+    timed = tasks.where("finish_ms > launch_ms")
+    totals = timed.groupBy("app_id").agg(
+        F.min("app_name").alias("app_name"), F.count(F.lit(1)).alias("tasks"),
+        F.sum(F.col("finish_ms") - F.col("launch_ms")).alias("_task_ms"))
+    return totals.join(_usage(timed, ["app_id"], span_ms), "app_id").select(
+        "app_id", "app_name", "tasks", "peak_tasks", "busy_ms", "idle_ms",
+        ratio("_task_ms", "busy_ms").alias("mean_tasks"))
 
 
 def slow_hosts(tasks: DataFrame) -> DataFrame:
@@ -163,3 +169,35 @@ def executor_loss_impact(lines: DataFrame) -> DataFrame:
     return (runs.join(executors, "app_id", "left").join(impact, "app_id", "left")
                 .select("app_id", "app_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                                 for c in counts]))
+
+
+def executor_idle_cost(lines: DataFrame, span_ms: int = 600_000) -> DataFrame:
+    """Per job name: runs, executors, the time they were held and the time they were busy.
+
+    An executor is held from when it was added until it was removed, or to the last
+    moment its run's log knows of.  It is busy while at least one of its tasks runs in
+    that time.  Executors without a time of being added are left out, and so are tasks
+    without both times.
+    """
+    lines = lines.withColumn("app_id", app_id_from_path("log_path"))
+    runs = lines.groupBy("app_id").agg(
+        F.min(F.when(F.col("event") == APP_START, F.col("app_name"))).alias("app_name"),
+        F.greatest(F.max("event_time_ms"), F.max("finish_time")).alias("_last"))
+    added, removed = (F.when(F.col("event") == f"SparkListenerExecutor{what}", F.col("event_time_ms"))
+                      for what in ("Added", "Removed"))
+    keys = ["app_id", "executor_id"]
+    held = (lines.where("executor_id is not null").groupBy(*keys)
+                 .agg(F.min(added).alias("_from"), F.max(removed).alias("_to"))
+                 .where("_from is not null").join(runs, "app_id")
+                 .withColumn("_to", F.greatest("_from", F.coalesce("_to", "_last"))))
+    worked = (lines.where((F.col("event") == TASK_END) & (F.col("finish_time") > F.col("launch_time")))
+                   .select(*keys, "launch_time", "finish_time").join(held, keys)
+                   .select(*keys, F.greatest("launch_time", "_from").alias("launch_ms"),
+                           F.least("finish_time", "_to").alias("finish_ms"))
+                   .where("finish_ms > launch_ms"))
+    busy = _usage(worked, keys, span_ms).select(*keys, "busy_ms")
+    return (held.join(busy, keys, "left").groupBy("app_name").agg(
+                F.count_distinct("app_id").alias("runs"), F.count(F.lit(1)).alias("executors"),
+                F.sum(F.col("_to") - F.col("_from")).alias("held_ms"),
+                F.coalesce(F.sum("busy_ms"), F.lit(0)).alias("busy_ms"))
+                .withColumn("idle_share", 1 - ratio("busy_ms", "held_ms")))

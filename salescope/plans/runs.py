@@ -93,6 +93,11 @@ def executor_loss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return runhealth.executor_loss_impact(inputs.executor_events(spark, data_dir))
 
 
+def executor_idle_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the executor time that each job holds goes unused."""
+    return runhealth.executor_idle_cost(inputs.executor_events(spark, data_dir))
+
+
 def tasks_at_executor_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task that was running when its run lost an executor."""
     return runhealth.tasks_at_executor_loss(inputs.executor_events(spark, data_dir))
