@@ -13,6 +13,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from salescope.functions import money, utc_date
 from salescope.operators.clean import CLEAN_TRANSACTION_COLUMNS, parse_transactions
@@ -23,6 +24,20 @@ from salescope.streaming.tables import latest_version, read_stream, update_parts
 RAW_COLUMNS = ("transaction_id", "customer_id", "product_id", "category", "amount", "timestamp")
 
 
+def _first_arrivals(spark: SparkSession, files: list[str], schema: StructType) -> DataFrame:
+    """The first row of every purchase id in ``files``, which are in order of arrival."""
+    if not files:
+        return spark.createDataFrame([], schema).select(*RAW_COLUMNS)
+    order = spark.createDataFrame(list(enumerate(files)), "_file int, _path string")
+    rows = (spark.read.schema(schema).parquet(*files).where("transaction_id is not null")
+                 .select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("_path"),
+                         F.col("_metadata.row_index").alias("_row"))
+                 .join(F.broadcast(order), "_path"))
+    first = rows.groupBy("transaction_id").agg(
+        F.min(F.struct("_file", "_row", *RAW_COLUMNS[1:])).alias("_first"))
+    return first.select("transaction_id", *[f"_first.{c}" for c in RAW_COLUMNS[1:]])
+
+
 def clean_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                  max_files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
@@ -31,44 +46,32 @@ def clean_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
     ``table``.  Rows with a NULL id are dropped; later copies are dropped
     however late they come.
 
-    Spark's state store keeps, per id, only its first arrival (file, row
-    position) and the first and last batch times it was seen.  An id whose
-    first and last times are this batch's is new: its row is read back from
-    this batch's source files by position and written to the folder
-    ``table/batch=<id>``.  Each batch touches only its own rows and ids, and
-    a batch that runs again after a failure finds its folder complete and
-    writes nothing, so no row is added twice.
+    Each batch writes its new ids to the folder ``table/batch=<id>``.  The table
+    itself says which ids came before, so memory doesn't grow with them; a batch
+    reads only their column.  A batch that runs again after a failure finds its
+    folder complete and writes nothing, so no row is added twice.
     """
-    raw = read_stream(spark, source, max_files_per_trigger)
-    arrival = F.struct(F.col("_metadata.file_modification_time").alias("t"),
-                       F.col("_metadata.file_path").alias("f"),
-                       F.col("_metadata.row_index").alias("r"))
-    seen = (raw.filter(F.col("transaction_id").isNotNull())
-               .withColumn("_batch_time", F.current_timestamp())
-               .groupBy("transaction_id")
-               .agg(F.min(arrival).alias("_first"), F.min("_batch_time").alias("_since"),
-                    F.max("_batch_time").alias("_last")))
+    arrived = read_stream(spark, source, max_files_per_trigger).select(
+        F.col("_metadata.file_modification_time").alias("t"), F.col("_metadata.file_path").alias("f"))
     schema = spark.read.parquet(source).schema
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
         out = f"{table.rstrip('/')}/batch={batch_id}"
         if exists(spark, f"{out}/_SUCCESS"):
             return
-        new = batch.filter(F.col("_since") == F.col("_last")).select(
-            F.col("_first.f").alias("_f"), F.col("_first.r").alias("_r"))
-        files = [r._f for r in new.select("_f").distinct().collect()]
-        if files:
-            rows = (spark.read.schema(schema).parquet(*files)
-                         .select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("_f"),
-                                 F.col("_metadata.row_index").alias("_r")))
-            first = rows.join(new, ["_f", "_r"]).select(*RAW_COLUMNS)
-        else:
-            first = spark.createDataFrame([], schema).select(*RAW_COLUMNS)
+        files = [row.f for row in sorted(batch.distinct().collect())]
+        first = _first_arrivals(spark, files, schema)
+        if batch_id:
+            before = (spark.read.schema("transaction_id string, batch long").parquet(table)
+                           .where(F.col("batch") < batch_id))
+            # Few ids come again, so only those few go on to the join with whole rows.
+            ids = spark.read.schema(schema).parquet(*files).select("transaction_id") if files else first
+            again = before.join(ids, "transaction_id", "left_semi").select("transaction_id")
+            first = first.join(again, "transaction_id", "left_anti")
         parse_transactions(first).select(*CLEAN_TRANSACTION_COLUMNS) \
             .write.mode("overwrite").parquet(out)
 
-    writer = (seen.writeStream.outputMode("update").foreachBatch(add_new)
-                  .option("checkpointLocation", checkpoint))
+    writer = arrived.writeStream.foreachBatch(add_new).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -162,6 +162,23 @@ def test_restart_adds_no_row_twice(spark, data_root, scratch_dir):
     _same(spend, expected)
 
 
+def test_late_copies_are_dropped_without_a_state_for_each_purchase(spark, scratch_dir):
+    """Purchases made up for the test, in three deliveries with a restart after each."""
+    schema = ("transaction_id string, customer_id string, product_id string, category string, "
+              "amount string, timestamp string")
+    source, table, progress = (f"{scratch_dir}/{name}" for name in ("in", "clean", "progress"))
+    deliveries = [[("T1", "first"), ("T2", "first"), ("T1", "copy"), (None, "no id")],
+                  [("T2", "late"), ("T3", "first"), ("T3", "copy")],
+                  [("T1", "late"), ("T3", "late"), ("T4", "first")]]
+    for delivery in deliveries:
+        rows = [(i, c, "P", "Books", "5", "2026-01-02") for i, c in delivery]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        purchases.clean_stream(spark, source, table, progress).awaitTermination()
+    found = purchases.cleaned_table(spark, table).select("transaction_id", "customer_id").collect()
+    assert sorted(map(tuple, found)) == [(f"T{i}", "first") for i in range(1, 5)]
+    assert not os.path.exists(f"{progress}/state")
+
+
 def test_spend_table_at_a_uri_grows_with_arriving_files(spark, scratch_dir):
     """Purchases made up for the test, in two deliveries around a restart."""
     root = f"file:{scratch_dir}"
