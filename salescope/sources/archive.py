@@ -54,7 +54,8 @@ def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
         text = F.get(F.array(*by_position), (at - 1).cast("int"))
         return F.when(text != "", text).alias(column)
 
-    return rows.join(headers, "source_file").select(*map(named, PURCHASE_COLUMNS), "source_file")
+    # There is one header a file; a join by file would bring all its rows to one task.
+    return rows.join(F.broadcast(headers), "source_file").select(*map(named, PURCHASE_COLUMNS), "source_file")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
