@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, functions
 from pyspark.errors import AnalysisException
 
 from salescope.functions import is_double_text, parse_amount, parse_time, ratio, round_pct
-from salescope.operators.clean import parse_transactions
+from salescope.operators.clean import group_rows, parse_transactions
 from salescope.operators.customers import as_of_literal, attach
 from salescope.session import materialize
 
@@ -78,7 +78,7 @@ def duplicate_profile(df: DataFrame, table_name: str, keys: Sequence[str] | None
     None); NULL counts as one value."""
     cols = list(keys) if keys else df.columns
     total = df.groupBy().agg(F.count(F.lit(1)).alias("rows"))
-    distinct = df.select(*cols).distinct().groupBy().agg(F.count(F.lit(1)).alias("distinct_keys"))
+    distinct = group_rows(df.select(*cols), cols, F.count(F.lit(1))).groupBy().agg(F.count(F.lit(1)).alias("distinct_keys"))
     return attach(total, distinct).select(
         F.lit(table_name).alias("table_name"),
         F.lit(label or ",".join(cols)).alias("key_columns"), "rows", "distinct_keys",
@@ -195,8 +195,8 @@ def quality_score(raw: DataFrame, specs: DataFrame, table_name: str = "purchase_
                  | (F.col("timestamp").isNotNull() & parse_time("timestamp").isNull())
                  | (x.isNotNull() & (F.isnan(x) | (F.col("_lo").isNotNull() & (x < F.col("_lo")))
                                      | (F.col("_hi").isNotNull() & (x > F.col("_hi"))))))
-    per_id = rows.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("_g"),
+    per_id = group_rows(
+        rows, ["transaction_id"], F.count(F.lit(1)).alias("_g"),
         F.min(keep_struct(rows, [intrinsic.alias("issue")])).alias("_kept"))
     totals = per_id.groupBy().agg(
         F.sum("_g").alias("rows"),

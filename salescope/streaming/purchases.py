@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from salescope.functions import money, utc_date
-from salescope.operators.clean import CLEAN_TRANSACTION_COLUMNS, parse_transactions
+from salescope.operators.clean import CLEAN_TRANSACTION_COLUMNS, group_rows, parse_transactions
 from salescope.operators.sessions import GAP, merge_sessions, report, sessions
 from salescope.sources.storage import exists
 from salescope.streaming.tables import latest_version, read_stream, update_parts, upsert
@@ -33,8 +33,8 @@ def _first_arrivals(spark: SparkSession, files: list[str], schema: StructType) -
                  .select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("_path"),
                          F.col("_metadata.row_index").alias("_row"))
                  .join(F.broadcast(order), "_path"))
-    first = rows.groupBy("transaction_id").agg(
-        F.min(F.struct("_file", "_row", *RAW_COLUMNS[1:])).alias("_first"))
+    first = group_rows(rows, ["transaction_id"],
+                       F.min(F.struct("_file", "_row", *RAW_COLUMNS[1:])).alias("_first"))
     return first.select("transaction_id", *[f"_first.{c}" for c in RAW_COLUMNS[1:]])
 
 
