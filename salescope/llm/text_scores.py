@@ -22,6 +22,8 @@ from salescope.llm.staging import map_texts, stage
 
 FREQUENT_CONTEXTS = 1_000_000
 FREQUENT_WORDS = 200_000
+# Bytes of text scored at once: each needs about 75 bytes of memory in a task.
+SCORED_BYTES = 1 << 20
 SMOOTHING = 0.1
 _WORDS = -1
 _END_KEY = 0
@@ -88,7 +90,7 @@ def _score(shared, order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts, frequent = shared.value
         row = TaskContext.get().partitionId() << 33
-        for block in wordscan.blocks(batches):
+        for block in wordscan.blocks(batches, most=SCORED_BYTES):
             column = block.column("text")
             _, score, unknown = _sums(contexts, *ppm.symbols(*wordscan.text_bytes(column), order))
             hashes, at = wordscan.words(column)

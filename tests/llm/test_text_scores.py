@@ -5,8 +5,12 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +85,21 @@ def test_nothing_to_learn_from(spark):
     found = {r.doc_id: r for r in text_scores.score_texts(docs, F.lit(True)).collect()}
     assert found[1].score == pytest.approx(-3 * math.log10(256), rel=1e-5)
     assert (found[2].n_tokens, found[2].n_known, found[2].train_tokens) == (1, 0, 0)
+
+
+def test_scoring_takes_little_memory_for_large_batches(monkeypatch):
+    """Texts made up for the test: 4 MB that arrive in one batch."""
+    monkeypatch.setattr(text_scores, "TaskContext", SimpleNamespace(
+        get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    known = ppm.Table(np.arange(10, dtype=np.uint64), np.zeros(10))
+    texts = pa.RecordBatch.from_pydict({
+        "doc_id": list(range(400)), "text": ["some words to be scored " * 420] * 400, "held_out": [False] * 400})
+    tracemalloc.start()
+    try:
+        rows = sum(found.num_rows for found in text_scores._score(
+            SimpleNamespace(value=(known, known)), ppm.ORDER)(iter([texts])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 400
+    assert most < 120e6
