@@ -75,25 +75,34 @@ def update_parts(spark: SparkSession, root: str, batch_id: int, updates: DataFra
 
     The table is split by a hash of ``keys`` into parts.  Only the parts that ``updates``
     has keys of are written anew, as ``combine(their rows so far, updates)``; the others
-    stay where they are.
+    stay where they are.  ``updates`` alone must be as ``combine`` would leave them: the
+    first rows of a table are written as they come.
 
     Each batch writes a new version folder and never changes an older one, so a batch
     that is run again after a failure rewrites the same version from the same inputs,
     and a reader always sees complete rows.
     """
     part = F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
+    target = f"{root}/version={batch_id}"
+
+    def write(rows: DataFrame) -> None:
+        (rows.withColumn("part", part).repartition("part")
+             .write.mode("overwrite").partitionBy("part").parquet(target))
+
+    parts = _newest_parts(spark, root, batch_id)
+    if not parts:
+        write(updates)
+        if not any(map(_PART.match, names(spark, target))):
+            # A table without rows still has columns.
+            spark.createDataFrame([], updates.schema).write.mode("overwrite").parquet(target)
+        return
     updates = updates.persist()
     try:
         touched = {row[0] for row in updates.select(part).distinct().collect()}
-        parts = _newest_parts(spark, root, batch_id)
         earlier = [parts[p] for p in sorted(touched & parts.keys())]
-        target = f"{root}/version={batch_id}"
         if touched:
             before = spark.read.schema(updates.schema).parquet(*earlier) if earlier else updates.limit(0)
-            (combine(before, updates).withColumn("part", part).repartition("part")
-                .write.mode("overwrite").partitionBy("part").parquet(target))
-        elif not _versions(spark, root):
-            updates.write.mode("overwrite").parquet(target)
+            write(combine(before, updates))
     finally:
         updates.unpersist()
 
