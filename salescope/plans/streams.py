@@ -45,19 +45,19 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue kept current from the stream of cleaned purchases."""
     table = _clean(spark, data_dir)
     root = _root(spark, data_dir)
-    result = f"{root}/daily_revenue"
+    result = f"{root}/revenue_by_date"
     purchases.daily_revenue_stream(spark, table, result,
-                                   f"{root}/_checkpoints/daily_revenue").awaitTermination()
-    return spark.read.parquet(result)
+                                   f"{root}/_checkpoints/revenue_by_date").awaitTermination()
+    return purchases.daily_revenue_table(spark, result)
 
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer spend table upserted from the stream of cleaned purchases."""
     table = _clean(spark, data_dir)
     root = _root(spark, data_dir)
-    result = f"{root}/customer_spend"
+    result = f"{root}/spend_by_customer"
     purchases.customer_spend_stream(spark, table, result,
-                                    f"{root}/_checkpoints/customer_spend").awaitTermination()
+                                    f"{root}/_checkpoints/spend_by_customer").awaitTermination()
     return purchases.customer_spend_table(spark, result)
 
 

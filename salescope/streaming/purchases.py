@@ -2,16 +2,17 @@
 
 ``clean_stream`` adds each purchase id's first arrival to a cleaned
 table.  ``daily_revenue_stream`` and ``customer_spend_stream`` read that
-table as a stream and keep their results current with Spark's state
-store, so late purchases update their own day or customer and a restart
-resumes from the checkpoint without counting anything twice.
+table as a stream and add each batch to the totals in a stored table, so
+late purchases update their own day or customer and a restart resumes from
+the checkpoint without counting anything twice.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -19,7 +20,7 @@ from salescope.functions import money, utc_date
 from salescope.operators.clean import CLEAN_TRANSACTION_COLUMNS, group_rows, parse_transactions
 from salescope.operators.sessions import GAP, merge_sessions, report, sessions
 from salescope.sources.storage import exists
-from salescope.streaming.tables import latest_version, read_stream, update_parts, upsert
+from salescope.streaming.tables import latest_version, read_stream, update_parts
 
 RAW_COLUMNS = ("transaction_id", "customer_id", "product_id", "category", "amount", "timestamp")
 
@@ -28,7 +29,7 @@ def _first_arrivals(spark: SparkSession, files: list[str], schema: StructType) -
     """The first row of every purchase id in ``files``, which are in order of arrival."""
     if not files:
         return spark.createDataFrame([], schema).select(*RAW_COLUMNS)
-    order = spark.createDataFrame(list(enumerate(files)), "_file int, _path string")
+    order = spark.createDataFrame(pa.table({"_file": range(len(files)), "_path": files}))
     rows = (spark.read.schema(schema).parquet(*files).where("transaction_id is not null")
                  .select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("_path"),
                          F.col("_metadata.row_index").alias("_row"))
@@ -51,7 +52,8 @@ def clean_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
     reads only their column.  A batch that runs again after a failure finds its
     folder complete and writes nothing, so no row is added twice.
     """
-    arrived = read_stream(spark, source, max_files_per_trigger).select(
+    # The first row of a file stands for the file.
+    arrived = read_stream(spark, source, max_files_per_trigger).where("_metadata.row_index = 0").select(
         F.col("_metadata.file_modification_time").alias("t"), F.col("_metadata.file_path").alias("f"))
     schema = spark.read.parquet(source).schema
 
@@ -81,55 +83,58 @@ def cleaned_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*CLEAN_TRANSACTION_COLUMNS)
 
 
-def daily_revenue_stream(spark: SparkSession, clean_table: str, result: str, checkpoint: str,
+def _totals_stream(spark: SparkSession, rows: DataFrame, key: str, more: dict[str, Column],
+                   result_root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep the table of purchases, summed amount and ``more`` per ``key`` current.
+
+    ``more`` holds aggregates that combine by themselves, such as a maximum.  Each batch is
+    added up first and then merged into the stored parts of the table that it touches.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy(key).agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("_sum"),
+                                     *[total.alias(name) for name, total in more.items()])
+        update_parts(spark, result_root, batch_id, new, [key],
+                     lambda before, new: before.unionByName(new).groupBy(key).agg(
+                         F.sum("transactions").alias("transactions"), F.sum("_sum").alias("_sum"),
+                         *[total.alias(name) for name, total in more.items()]))
+
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def daily_revenue_stream(spark: SparkSession, clean_table: str, result_root: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Transactions and revenue per UTC date of the cleaned purchases,
-    rewritten to ``result`` after every batch from the state store.
+    """Transactions and revenue per UTC date of the cleaned purchases, merged into
+    the table under ``result_root`` after each batch.
 
-    The state holds one row per day, so it stays small, and no watermark
-    drops late purchases: they update their own day.
+    No watermark drops late purchases: they update their own day.
     """
-    rows = read_stream(spark, clean_table).drop("batch").filter(F.col("transaction_date").isNotNull())
-    days = rows.groupBy(utc_date("transaction_date").alias("date")).agg(
-        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("_sum"))
+    rows = read_stream(spark, clean_table).where("transaction_date is not null").select(
+        utc_date("transaction_date").alias("date"), "amount")
+    return _totals_stream(spark, rows, "date", {}, result_root, checkpoint, available_now)
 
-    def write_days(batch: DataFrame, batch_id: int) -> None:
-        batch.select("date", "transactions", money("_sum").alias("revenue")) \
-             .write.mode("overwrite").parquet(result)
 
-    writer = (days.writeStream.outputMode("complete").foreachBatch(write_days)
-                  .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def daily_revenue_table(spark: SparkSession, result_root: str) -> DataFrame | None:
+    """Current version of the daily revenue table."""
+    found = latest_version(spark, result_root)
+    return found and found.select("date", "transactions", money("_sum").alias("revenue"))
 
 
 def customer_spend_stream(spark: SparkSession, clean_table: str, result_root: str,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Per customer id: transactions, total amount and last purchase,
-    merged into the keyed table under ``result_root`` after each batch.
-
-    The state store keeps each customer's running totals; a batch emits only
-    the customers it touched, and ``tables.upsert`` replaces their rows.
-    """
-    rows = read_stream(spark, clean_table).drop("batch").filter(F.col("customer_id").isNotNull())
-    spend = rows.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("_sum"),
-        F.max("transaction_date").alias("last_purchase"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select("customer_id", "transactions", money("_sum").alias("total_amount"),
-                               "last_purchase")
-        upsert(spark, result_root, batch_id, updates, ["customer_id"])
-
-    writer = (spend.writeStream.outputMode("update").foreachBatch(merge)
-                   .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    merged into the keyed table under ``result_root`` after each batch."""
+    rows = read_stream(spark, clean_table).where("customer_id is not null").select(
+        "customer_id", "amount", F.col("transaction_date").alias("last_purchase"))
+    return _totals_stream(spark, rows, "customer_id", {"last_purchase": F.max("last_purchase")},
+                          result_root, checkpoint, available_now)
 
 
 def customer_spend_table(spark: SparkSession, result_root: str) -> DataFrame | None:
     """Current version of the customer spend table."""
-    return latest_version(spark, result_root)
+    found = latest_version(spark, result_root)
+    return found and found.select("customer_id", "transactions", money("_sum").alias("total_amount"),
+                                  "last_purchase")
 
 
 def sessions_stream(spark: SparkSession, clean_table: str, result_root: str, checkpoint: str,

@@ -189,3 +189,28 @@ def test_spend_table_at_a_uri_grows_with_arriving_files(spark, scratch_dir):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/purchase_feed.parquet")
         found = {r.customer_id: r.transactions for r in streams.stream_customer_spend(spark, root).collect()}
     assert found == {"C1": 3, "C2": 3}
+
+
+def test_totals_grow_in_their_table_without_a_state_store(spark, scratch_dir):
+    """Purchases made up for the test, in three deliveries with a restart after each.  The
+    first brings no customer and no time; later ones come back to earlier days."""
+    first, second = dt.datetime(2026, 5, 1, 9), dt.datetime(2026, 5, 2, 9)
+    deliveries = [[(None, None, 1.0)],
+                  [("A", first, 1.25), ("A", second, 2.0), ("B", None, None)],
+                  [("A", first, 3.0), ("B", first, 4.0), (None, second, 0.5)]]
+    source = f"{scratch_dir}/clean"
+    jobs = [(purchases.customer_spend_stream, purchases.customer_spend_table, "spend"),
+            (purchases.daily_revenue_stream, purchases.daily_revenue_table, "days")]
+    found = {}
+    for delivery in deliveries:
+        spark.createDataFrame(delivery, "customer_id string, transaction_date timestamp, amount double") \
+             .coalesce(1).write.mode("append").parquet(source)
+        for stream, table, name in jobs:
+            progress = f"{scratch_dir}/progress-{name}"
+            stream(spark, source, f"{scratch_dir}/{name}", progress).awaitTermination()
+            assert not os.path.exists(f"{progress}/state")
+            found.setdefault(name, []).append(sorted(map(tuple, table(spark, f"{scratch_dir}/{name}").collect())))
+    assert found["spend"] == [[], [("A", 2, 3.25, second), ("B", 1, None, None)],
+                              [("A", 3, 6.25, second), ("B", 2, 4.0, first)]]
+    assert found["days"] == [[], [(first.date(), 1, 1.25), (second.date(), 1, 2.0)],
+                             [(first.date(), 3, 8.25), (second.date(), 2, 2.5)]]
