@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from salescope.functions import ratio
+from salescope.operators.clean import group_rows
 
 
 def by_levels(df: DataFrame, levels: Mapping[str, Sequence[str]], **measures: Column) -> DataFrame:
@@ -35,11 +36,12 @@ def supplier_returns(lines: DataFrame, suppliers: DataFrame, nations: DataFrame,
     """Order lines and returns by supplier, nation, region and overall.
 
     Lines are first added up by supplier and part, so the joins and the levels see one row
-    for each such pair.  A line whose key is NULL or unknown stays, with NULL attributes.
+    for each such pair.  Most pairs have few lines, so large tables are added up in parts of a
+    bounded size.  A line whose key is NULL or unknown stays, with NULL attributes.
     """
     returned = F.col("l_returnflag") == "R"
-    parts = lines.groupBy("l_suppkey", "l_partkey").agg(
-        F.count(F.lit(1)).alias("_lines"), F.count_if(returned).alias("_returned"))
+    parts = group_rows(lines, ["l_suppkey", "l_partkey"],
+                       F.count(F.lit(1)).alias("_lines"), F.count_if(returned).alias("_returned"))
     placed = (parts.join(suppliers.select(F.col("s_suppkey").alias("l_suppkey"), "s_nationkey"),
                          "l_suppkey", "left")
                    .join(nations.select(F.col("n_nationkey").alias("s_nationkey"), "n_regionkey",

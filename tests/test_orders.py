@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from salescope.operators import levels, orders
+from salescope.operators import clean, levels, orders
 from salescope.sources.buckets import open_by_key, store_by_key
 
 
@@ -17,6 +17,26 @@ def test_null_groups_differ_from_subtotals(spark):
     assert levels.by_levels(rows.limit(0), {"all": [], "one": ["p"]}, n=F.sum("n")).count() == 0
 
 
+def test_returns_of_a_large_table_are_added_up_in_parts(spark, monkeypatch):
+    number = F.col("id")
+    lines = spark.range(1000).select(
+        F.when(number % 9 > 0, number % 9).alias("l_suppkey"), (number % 400).alias("l_partkey"),
+        F.when(number % 3 == 0, "R").otherwise("N").alias("l_returnflag"))
+    suppliers = spark.range(1, 8).select(number.alias("s_suppkey"), (number % 3).alias("s_nationkey"))
+    nations = spark.createDataFrame([(0, "x", 0), (1, "y", 1)], "n_nationkey long, n_name string, n_regionkey long")
+    regions = spark.createDataFrame([(0, "r")], "r_regionkey long, r_name string")
+
+    def report():
+        return levels.supplier_returns(lines, suppliers, nations, regions)
+
+    whole = sorted(map(str, report().collect()))
+    monkeypatch.setattr(clean, "LARGE_BYTES", 0)
+    monkeypatch.setattr(clean, "PART_ROWS", 20)
+    found = report()
+    assert "RepartitionByExpression [l_suppkey" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, found.collect())) == whole
+
+
 def test_tables_stored_by_key_join_without_a_shuffle(spark, scratch_dir):
     made = spark.range(50).select(F.col("id").alias("o_orderkey"), (F.col("id") % 7).alias("o_custkey"))
     lines = spark.range(10, 300).select(
