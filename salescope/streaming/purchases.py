@@ -17,26 +17,50 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from salescope.functions import money, utc_date
-from salescope.operators.clean import CLEAN_TRANSACTION_COLUMNS, group_rows, parse_transactions
+from salescope.operators.clean import (CLEAN_TRANSACTION_COLUMNS, estimated_bytes, group_rows,
+                                       parse_transactions)
 from salescope.operators.sessions import GAP, merge_sessions, report, sessions
+from salescope.session import materialize
 from salescope.sources.storage import exists
 from salescope.streaming.tables import latest_version, read_stream, update_parts
 
 RAW_COLUMNS = ("transaction_id", "customer_id", "product_id", "category", "amount", "timestamp")
+# In batches of at least so many bytes, by Spark's estimate, repeated ids are looked for first.
+# In smaller ones that takes longer than it saves.
+SEARCH_BYTES = 200 << 20
+# At most so many repeated ids of one batch are sent to every task.
+REPEATED_IDS = 2_000_000
 
 
 def _first_arrivals(spark: SparkSession, files: list[str], schema: StructType) -> DataFrame:
-    """The first row of every purchase id in ``files``, which are in order of arrival."""
+    """The first row of every purchase id in ``files``, which are in order of arrival.
+
+    Most ids come once.  In a large batch their rows stay where they are read, and only the
+    rows of repeated ids are shuffled and sorted.
+    """
     if not files:
         return spark.createDataFrame([], schema).select(*RAW_COLUMNS)
     order = spark.createDataFrame(pa.table({"_file": range(len(files)), "_path": files}))
     rows = (spark.read.schema(schema).parquet(*files).where("transaction_id is not null")
                  .select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("_path"),
-                         F.col("_metadata.row_index").alias("_row"))
-                 .join(F.broadcast(order), "_path"))
-    first = group_rows(rows, ["transaction_id"],
-                       F.min(F.struct("_file", "_row", *RAW_COLUMNS[1:])).alias("_first"))
-    return first.select("transaction_id", *[f"_first.{c}" for c in RAW_COLUMNS[1:]])
+                         F.col("_metadata.row_index").alias("_row")))
+
+    def first(rows: DataFrame) -> DataFrame:
+        found = group_rows(rows.join(F.broadcast(order), "_path"), ["transaction_id"],
+                           F.min(F.struct("_file", "_row", *RAW_COLUMNS[1:])).alias("_first"))
+        return found.select("transaction_id", *[f"_first.{c}" for c in RAW_COLUMNS[1:]])
+
+    if estimated_bytes(rows) < SEARCH_BYTES:
+        return first(rows)
+    # Different ids with the same hash count as repeated, which only sends them to the grouping.
+    hashed = rows.withColumn("_hash", F.xxhash64("transaction_id"))
+    repeated = materialize(group_rows(hashed.select("_hash"), ["_hash"], F.count(F.lit(1)).alias("_rows"))
+                           .where("_rows > 1").select("_hash"))
+    if repeated.count() > REPEATED_IDS:
+        return first(rows)
+    once = hashed.join(F.broadcast(repeated), "_hash", "left_anti").select(*RAW_COLUMNS)
+    again = materialize(hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash"))
+    return once.union(first(again))
 
 
 def clean_stream(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.functions import money, utc_date
-from salescope.operators import runlog
+from salescope.operators import clean, runlog
 from salescope.operators.clean import CLEAN_TRANSACTION_COLUMNS, parse_transactions
 from salescope.plans import inputs, streams
 from salescope.streaming import purchases
@@ -56,6 +56,30 @@ def test_stream_jobs_match_batch(spark, sf01):
     _same(streams.stream_daily_revenue(spark, sf01), days)
 
 
+@pytest.mark.parametrize("most", [10, 0])
+def test_only_repeated_ids_of_a_large_batch_are_shuffled(spark, scratch_dir, monkeypatch, most):
+    monkeypatch.setattr(clean, "LARGE_BYTES", 0)
+    monkeypatch.setattr(purchases, "SEARCH_BYTES", 0)
+    monkeypatch.setattr(purchases, "REPEATED_IDS", most)
+    # Made-up purchases in two files: T0 comes twice in the first and once more in the second.
+    files = []
+    for f in range(2):
+        ids = [*[f"F{f}-{i}" for i in range(50)], "T0", *["T0"] * (1 - f), None]
+        rows = [(t, f"c{f}", f"p{i}", "Food", "1.00", None) for i, t in enumerate(ids)]
+        folder = f"{scratch_dir}/{f}"
+        frame = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in purchases.RAW_COLUMNS)).coalesce(1)
+        frame.write.parquet(folder)
+        files.append(spark.read.parquet(folder).select("_metadata.file_path").first()[0])
+    found = purchases._first_arrivals(spark, files, frame.schema) \
+                     .withColumn("place", F.spark_partition_id()).collect()
+    got = {row.transaction_id: (row.customer_id, row.product_id) for row in found}
+    assert len(found) == 101
+    assert got == {"T0": ("c0", "p50")} | {f"F{f}-{i}": (f"c{f}", f"p{i}") for f in range(2) for i in range(50)}
+    if most:
+        for f in range(2):
+            assert len({row.place for row in found if row.transaction_id.startswith(f"F{f}")}) == 1
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_stream_stage_metrics_match_batch(spark, data_root, tables):
     data = os.path.join(data_root, tables)
